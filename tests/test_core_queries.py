@@ -1,0 +1,18 @@
+"""The three core jobs against their DuckDB statements on stored tables."""
+
+import pytest
+
+from claimflow.plans import jobs
+from tests.oracle import assert_same, sql_for
+
+CORE = ["claim_metrics", "cheapest_chains", "common_quantities"]
+
+
+@pytest.mark.parametrize("name", CORE)
+def test_core_matches_sql_small(spark, small_dir, name):
+    assert_same(getattr(jobs, name)(spark, small_dir), small_dir, sql_for(name), name)
+
+
+@pytest.mark.parametrize("name", CORE)
+def test_core_matches_sql_odd(spark, odd_dir, name):
+    assert_same(getattr(jobs, name)(spark, odd_dir), odd_dir, sql_for(name), name)
