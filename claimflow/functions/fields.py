@@ -75,7 +75,7 @@ def parse_price(text: str | Column) -> Column:
     also gives null.
     """
     t = F.trim(col_(text))
-    return F.when(is_plain_decimal(t), t.try_cast(PRICE_TYPE))
+    return F.when(F.coalesce(t.rlike(PLAIN_DECIMAL), F.lit(False)), t.try_cast(PRICE_TYPE))
 
 
 def price_or_zero(text: str | Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.plans import chains, metrics, quantities
+from claimflow.plans import chains, history, metrics, pricing, quality, quantities
 from claimflow.sources.sinks import write_json_array, write_json_lines
 from claimflow.sources.tables import ClaimTables, read_table
 
@@ -18,19 +18,223 @@ def _tables(spark: SparkSession, tables_dir: str) -> ClaimTables:
     return ClaimTables.load(spark, tables_dir)
 
 
+def _claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "claims")
+
+
+# Claim metrics and the reports that share its rules.
+
 def claim_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return metrics.claim_metrics(t.claims, t.reverts, t.pharmacies)
 
 
+def chain_drug_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return metrics.chain_drug_metrics(t.claims, t.reverts, t.pharmacies)
+
+
+def monthly_pharmacy_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return metrics.monthly_pharmacy_metrics(t.claims, t.reverts, t.pharmacies)
+
+
+def pharmacy_revert_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return metrics.pharmacy_revert_rates(t.claims, t.reverts, t.pharmacies)
+
+
+def drug_revert_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return metrics.drug_revert_rates(t.claims, t.reverts, t.pharmacies)
+
+
+def reverted_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return metrics.reverted_amounts(t.claims, t.reverts, t.pharmacies)
+
+
+def rolling_revert_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return metrics.rolling_revert_rate(t.claims, t.reverts, t.pharmacies)
+
+
+def top_drugs_by_fills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return metrics.top_drugs_by_fills(t.claims, t.pharmacies)
+
+
+def top_pharmacies_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return metrics.top_pharmacies_by_revenue(t.claims, t.pharmacies)
+
+
+def cumulative_daily_fills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return metrics.cumulative_daily_fills(t.claims, t.pharmacies)
+
+
+def fills_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return metrics.fills_rollup(t.claims, t.pharmacies)
+
+
+# Chain and pharmacy prices.
+
 def cheapest_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return chains.cheapest_chains(t.claims, t.pharmacies)
 
 
+def cheapest_chains_by_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return chains.cheapest_chains_by_quantity(t.claims, t.pharmacies)
+
+
+def cheapest_pharmacies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return chains.cheapest_pharmacies(t.claims, t.pharmacies)
+
+
+def chain_price_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return chains.chain_price_spread(t.claims, t.pharmacies)
+
+
+def median_chain_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return chains.median_chain_price(t.claims, t.pharmacies)
+
+
+def chain_market_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return chains.chain_market_share(t.claims, t.pharmacies)
+
+
+def chain_price_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return chains.chain_price_reconciliation(t.claims, t.pharmacies)
+
+
+def drug_pharmacy_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return chains.drug_pharmacy_reach(t.claims, t.pharmacies)
+
+
+# Quantities and price statistics.
+
 def common_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quantities.common_quantities(read_table(spark, tables_dir, "claims"))
+    return quantities.common_quantities(_claims(spark, tables_dir))
+
+
+def approx_common_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pricing.approx_common_quantities(_claims(spark, tables_dir))
+
+
+def drug_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pricing.drug_price_stats(_claims(spark, tables_dir))
+
+
+def price_per_fill_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pricing.price_per_fill_model(_claims(spark, tables_dir))
+
+
+def approx_pharmacies_per_drug(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pricing.approx_pharmacies_per_drug(_claims(spark, tables_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pricing.approx_price_quantiles(_claims(spark, tables_dir))
+
+
+# Input quality.
+
+def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return quality.rejected_records(t.claims, t.reverts, t.pharmacies)
+
+
+def invalid_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return quality.invalid_prices(t.claims, t.pharmacies)
+
+
+def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    result = metrics.claim_metrics(t.claims, t.reverts, t.pharmacies)
+    return quality.run_counts(t.claims, t.reverts, t.pharmacies, result)
+
+
+def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return quality.column_null_profile(t.claims, t.reverts, t.pharmacies)
+
+
+def malformed_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.malformed_codes(_claims(spark, tables_dir))
+
+
+def claims_per_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.claims_per_source_file(_claims(spark, tables_dir))
+
+
+def late_claims_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_claims_report(_claims(spark, tables_dir))
+
+
+def chain_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.chain_name_variants(read_table(spark, tables_dir, "pharmacies"))
+
+
+def conflicting_pharmacy_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.conflicting_pharmacy_listings(read_table(spark, tables_dir, "pharmacies"))
+
+
+def unlisted_pharmacy_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return quality.unlisted_pharmacy_claims(t.claims, t.pharmacies)
+
+
+def duplicate_claim_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_claim_ids(_claims(spark, tables_dir))
+
+
+def repeated_revert_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.repeated_revert_ids(read_table(spark, tables_dir, "reverts"))
+
+
+def orphan_reverts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return quality.orphan_reverts(t.reverts, t.claims)
+
+
+# Claim and reversal histories.
+
+def current_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.current_claims(_claims(spark, tables_dir))
+
+
+def revert_status_per_claim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return history.revert_status_per_claim(t.claims, t.reverts)
+
+
+def revert_delay_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return history.revert_delay_stats(t.claims, t.reverts)
+
+
+def approx_revert_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return history.approx_revert_delay_quantiles(t.claims, t.reverts)
+
+
+def revert_time_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return history.revert_time_anomalies(t.reverts, t.claims)
+
 
+# Jobs that write their result.
 
 def claim_metrics_job(spark: SparkSession, tables_dir: str, output_path: str) -> DataFrame:
     """Compute the metrics and overwrite ``output_path`` with one JSON array file."""

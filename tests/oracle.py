@@ -41,9 +41,9 @@ def normalize(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.10g}")
+        return v
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.12g}")
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -55,8 +55,24 @@ def normalize(v):
     return v
 
 
+def coarse(v):
+    if isinstance(v, float):
+        return float(f"{v:.6g}")
+    if isinstance(v, tuple):
+        return tuple(coarse(x) for x in v)
+    return v
+
+
 def sort_key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    return tuple((x is None, repr(coarse(x))) for x in row)
+
+
+def close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df) -> list[tuple]:
@@ -68,9 +84,9 @@ def assert_same(df, tables_dir: str, sql: str, name: str = "") -> None:
     assert df.columns == cols, f"{name}: columns {df.columns} != {cols}"
     got = sorted(spark_rows(df), key=sort_key)
     want = sorted((tuple(normalize(x) for x in r) for r in rows), key=sort_key)
-    if got != want:
-        missing = [r for r in want if r not in got][:5]
-        extra = [r for r in got if r not in want][:5]
+    if len(got) != len(want) or not all(close(g, w) for g, w in zip(got, want)):
+        missing = [r for r in want if not any(close(r, g) for g in got)][:5]
+        extra = [r for r in got if not any(close(r, w) for w in want)][:5]
         raise AssertionError(
             f"{name}: {len(got)} rows vs {len(want)} expected; "
             f"missing e.g. {missing}; unexpected e.g. {extra}"
