@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.plans import chains, history, metrics, pricing, quality, quantities
+from claimflow.plans import chains, history, ingest, metrics, pricing, quality, quantities
 from claimflow.sources.sinks import write_json_array, write_json_lines
-from claimflow.sources.tables import ClaimTables, read_table
+from claimflow.sources.tables import ClaimTables, read_landing_files, read_table
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> ClaimTables:
@@ -234,6 +234,40 @@ def revert_time_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.revert_time_anomalies(t.reverts, t.claims)
 
 
+# Raw landing files.
+
+def ingest_landing_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.ingest_landing_claims(read_landing_files(spark, tables_dir))
+
+
+def ingest_landing_reverts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.ingest_landing_reverts(read_landing_files(spark, tables_dir))
+
+
+def ingest_landing_pharmacies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.ingest_landing_pharmacies(read_landing_files(spark, tables_dir))
+
+
+def file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.file_report(read_landing_files(spark, tables_dir))
+
+
+def rejected_landing_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.rejected_landing_records(read_landing_files(spark, tables_dir))
+
+
+def claim_metrics_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.claim_metrics_from_landing(read_landing_files(spark, tables_dir))
+
+
+def cheapest_chains_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.cheapest_chains_from_landing(read_landing_files(spark, tables_dir))
+
+
+def common_quantities_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.common_quantities_from_landing(read_landing_files(spark, tables_dir))
+
+
 # Jobs that write their result.
 
 def claim_metrics_job(spark: SparkSession, tables_dir: str, output_path: str) -> DataFrame:
@@ -255,3 +289,34 @@ def common_quantities_job(spark: SparkSession, tables_dir: str, output_path: str
     result = common_quantities(spark, tables_dir)
     write_json_lines(result, output_path)
     return result
+
+
+def claim_metrics_from_landing_job(spark: SparkSession, landing: DataFrame, output_dir: str) -> DataFrame:
+    """The whole metrics job from raw files, writing three outputs under ``output_dir``.
+
+    ``metrics``: the result as one JSON array file; ``rejected``: records
+    lacking a required field; ``files``: each file's outcome. Unreadable and
+    unsupported files are skipped, not fatal.
+    """
+    base = output_dir.rstrip("/")
+    landing = landing.persist()
+    result = ingest.claim_metrics_from_landing(landing)
+    write_json_array(result, f"{base}/metrics", single_file=True)
+    write_json_lines(ingest.rejected_landing_records(landing), f"{base}/rejected")
+    write_json_lines(ingest.file_report(landing), f"{base}/files")
+    landing.unpersist()
+    return result
+
+
+def cheapest_chains_from_landing_job(spark: SparkSession, landing: DataFrame, output_path: str) -> DataFrame:
+    """The cheapest-chains job from raw files, overwriting ``output_path`` with JSON Lines."""
+    result = ingest.cheapest_chains_from_landing(landing)
+    write_json_lines(result, output_path)
+    return result
+
+
+def common_quantities_from_landing_job(spark: SparkSession, landing: DataFrame, output_path: str) -> DataFrame:
+    """The common-quantities job from raw files, overwriting ``output_path`` with JSON Lines."""
+    result = ingest.common_quantities_from_landing(landing)
+    write_json_lines(result, output_path)
+    return result
