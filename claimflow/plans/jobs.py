@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.plans import chains, history, ingest, metrics, pricing, quality, quantities
+from claimflow.plans import chains, history, ingest, metrics, network, pricing, quality, quantities
 from claimflow.sources.sinks import write_json_array, write_json_lines
 from claimflow.sources.tables import ClaimTables, read_landing_files, read_table
 
@@ -121,6 +121,20 @@ def drug_pharmacy_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chains.drug_pharmacy_reach(t.claims, t.pharmacies)
 
 
+def preview_enriched_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return chains.preview_enriched_claims(t.claims, t.pharmacies)
+
+
+def chain_overlap_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.chain_overlap_groups(read_table(spark, tables_dir, "pharmacies"))
+
+
+def chain_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return network.chain_price_index(t.claims, t.pharmacies)
+
+
 # Quantities and price statistics.
 
 def common_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
