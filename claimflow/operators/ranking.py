@@ -47,6 +47,18 @@ def top_k_frequent(
     value, so it still appears downstream.
     """
     counts = df.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias(count_col))
+    return top_k_counted(counts, group_cols, value, k, count_col, position)
+
+
+def top_k_counted(
+    counts: DataFrame,
+    group_cols: Sequence[str],
+    value: str,
+    k: int,
+    count_col: str = "cnt",
+    position: str = "position",
+) -> DataFrame:
+    """:func:`top_k_frequent` over rows already counted per (group, value)."""
     w = Window.partitionBy(*group_cols).orderBy(
         F.col(value).isNull().asc(), F.col(count_col).desc(), F.col(value).asc()
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.operators.ranking import collect_sorted, top_k_frequent
+from claimflow.operators.ranking import collect_sorted, top_k_counted, top_k_frequent
 
 
 def common_quantities(claims: DataFrame, k: int = 5) -> DataFrame:
@@ -22,6 +22,20 @@ def common_quantities(claims: DataFrame, k: int = 5) -> DataFrame:
     quantities are null.
     """
     top = top_k_frequent(claims.select("ndc", "quantity"), ["ndc"], "quantity", k)
+    return nest_quantities(top)
+
+
+def quantity_counts(claims: DataFrame) -> DataFrame:
+    """Rows per (ndc, quantity), null quantity included: (ndc, quantity, cnt)."""
+    return claims.groupBy("ndc", "quantity").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def common_quantities_from_counts(counts: DataFrame, k: int = 5) -> DataFrame:
+    """The common-quantities result from (ndc, quantity, cnt) counts."""
+    return nest_quantities(top_k_counted(counts, ["ndc"], "quantity", k))
+
+
+def nest_quantities(top: DataFrame) -> DataFrame:
     return collect_sorted(
         top,
         ["ndc"],

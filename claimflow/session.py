@@ -19,7 +19,12 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "claimflow") -> SparkSession:
+def local_session(
+    cores: int | str = "*",
+    shuffle_partitions: int = 8,
+    app: str = "claimflow",
+    checkpoints: str | None = None,
+) -> SparkSession:
     """A local session for development and tests, with the UI off."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -31,6 +36,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     )
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
+    if checkpoints:
+        builder = builder.config("spark.checkpoint.dir", checkpoints)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -39,16 +46,22 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting must name shared storage. Only when it is
-    unset — a local test session — is a fresh local folder created and
-    recorded in the session.
+    On a cluster this setting must name shared storage, and it is used as
+    given. Only when it is unset — a local development session — is a fresh
+    local folder created for this session.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="claimflow-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        if sc._jsc.sc().getCheckpointDir().isEmpty():
+            sc.setCheckpointDir(configured)
+        return configured
+    current = sc._jsc.sc().getCheckpointDir()
+    if not current.isEmpty():
+        return current.get()
+    local = tempfile.mkdtemp(prefix="claimflow-checkpoints-")
+    sc.setCheckpointDir(local)
+    return sc._jsc.sc().getCheckpointDir().get()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

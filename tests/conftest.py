@@ -19,9 +19,10 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores="*", shuffle_partitions=8, app="claimflow-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="claimflow-test-ckpt-"))
+    session = local_session(
+        cores="*", shuffle_partitions=8, app="claimflow-tests",
+        checkpoints=tempfile.mkdtemp(prefix="claimflow-test-ckpt-"),
+    )
     yield session
 
 
@@ -37,9 +38,8 @@ def medium_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    """Tables with nulls, repeated rows and repeated keys, next to the sf folders."""
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    """Tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
 
 
 @pytest.fixture()
