@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.plans import chains, history, ingest, metrics, network, pricing, quality, quantities
+from claimflow.plans import chains, history, ingest, metrics, models, network, pricing, quality, quantities
 from claimflow.sources.sinks import write_json_array, write_json_lines
 from claimflow.sources.tables import ClaimTables, read_landing_files, read_table
 
@@ -135,6 +135,22 @@ def chain_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.chain_price_index(t.claims, t.pharmacies)
 
 
+# Models.
+
+def daily_fill_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.forecast_daily_fills(_claims(spark, tables_dir))
+
+
+def revert_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return models.revert_risk_model(t.claims, t.reverts, t.pharmacies)
+
+
+def pharmacy_price_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return models.pharmacy_price_clusters(t.claims, t.pharmacies)
+
+
 # Quantities and price statistics.
 
 def common_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
