@@ -28,15 +28,18 @@ def broadcast_max_rows(df: DataFrame) -> int:
     return int(conf) if conf else DEFAULT_BROADCAST_MAX_ROWS
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None, bound_by: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it provably holds at most ``max_rows`` rows.
 
     The check counts at most ``max_rows + 1`` rows, so it stays cheap for a
-    large table. Past the bound the frame is returned unmarked and the
-    planner shuffles both sides instead.
+    large table. ``bound_by`` may name a frame with at least as many rows as
+    ``df`` — the raw table that ``df`` filters or de-duplicates — whose
+    count needs only a scan. Past the bound the frame is returned unmarked
+    and the planner shuffles both sides instead.
     """
     limit = broadcast_max_rows(df) if max_rows is None else max_rows
-    if df.limit(limit + 1).count() <= limit:
+    probe = df if bound_by is None else bound_by
+    if probe.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
     return df
 
@@ -46,12 +49,12 @@ def only_listed(claims: DataFrame, pharmacies: DataFrame) -> DataFrame:
 
     The semi-join never multiplies claims, however often a pharmacy is listed.
     """
-    return claims.join(bounded_broadcast(listed_npis(pharmacies)), "npi", "left_semi")
+    return claims.join(bounded_broadcast(listed_npis(pharmacies), bound_by=pharmacies), "npi", "left_semi")
 
 
 def not_listed(claims: DataFrame, pharmacies: DataFrame) -> DataFrame:
     """Claims whose npi matches no valid listing (anti-join)."""
-    return claims.join(bounded_broadcast(listed_npis(pharmacies)), "npi", "left_anti")
+    return claims.join(bounded_broadcast(listed_npis(pharmacies), bound_by=pharmacies), "npi", "left_anti")
 
 
 def reverted_claim_ids(reverts: DataFrame) -> DataFrame:
@@ -85,7 +88,7 @@ def with_listing_chains(claims: DataFrame, pharmacies: DataFrame) -> DataFrame:
 
     Repeated listings add nothing; an npi under two chains yields two rows.
     """
-    return claims.join(bounded_broadcast(pharmacy_listings(pharmacies)), "npi", "inner")
+    return claims.join(bounded_broadcast(pharmacy_listings(pharmacies), bound_by=pharmacies), "npi", "inner")
 
 
 def with_chain_rows(claims: DataFrame, pharmacies: DataFrame) -> DataFrame:
@@ -95,4 +98,4 @@ def with_chain_rows(claims: DataFrame, pharmacies: DataFrame) -> DataFrame:
     matches, a repeated listing counts the claim again, and the chain may
     be null or ''.
     """
-    return claims.join(bounded_broadcast(matchable_pharmacies(pharmacies)), "npi", "inner")
+    return claims.join(bounded_broadcast(matchable_pharmacies(pharmacies), bound_by=pharmacies), "npi", "inner")

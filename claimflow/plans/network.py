@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions import parse_price
 from claimflow.operators.graph import bipartite_components
-from claimflow.operators.joins import bounded_broadcast, with_listing_chains
+from claimflow.operators.joins import with_listing_chains
 from claimflow.operators.validation import pharmacy_listings, valid_claims
 from claimflow.session import checkpoint_dir
 
@@ -138,6 +138,7 @@ def chain_price_index(claims: DataFrame, pharmacies: DataFrame) -> DataFrame:
     index = spark.createDataFrame(
         [(c, math.exp(b)) for c, b in effects.items()], "chain string, price_index double"
     )
-    return observations.join(bounded_broadcast(index), "chain", "left").select(
+    # One row per fitted chain, built on the driver: broadcast as is.
+    return observations.join(F.broadcast(index), "chain", "left").select(
         "chain", F.col("observations").cast("bigint").alias("observations"), "price_index"
     )
