@@ -36,3 +36,56 @@ def read_landing_area(spark: SparkSession, root: str, folders=("claims", "revert
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# Line-oriented raw inputs. Unlike one-array-per-file JSON, these split
+# across tasks, so they are the layout for large volumes. Every field is
+# read as text, so the presence and price rules apply exactly as on the
+# stored tables; a malformed line is dropped alone.
+
+CLAIM_TEXT_SCHEMA = (
+    "id string, npi string, ndc string, price string, quantity string, timestamp string"
+)
+REVERT_TEXT_SCHEMA = "id string, claim_id string, timestamp string"
+PHARMACY_TEXT_SCHEMA = "chain string, npi string"
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """JSON Lines (or one object per line) under a fixed all-text schema.
+
+    Numbers keep their literal text; fields missing from a line are null;
+    a line that is not a JSON object is dropped.
+    """
+    return (
+        spark.read.schema(schema)
+        .option("mode", "DROPMALFORMED")
+        .option("primitivesAsString", "true")
+        .json(path)
+    )
+
+
+def read_csv_with_header(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """CSV files with a header line, columns bound by name, all text.
+
+    Every file must carry the same header; for folders whose files order
+    columns differently, parse them per file with
+    :mod:`claimflow.sources.landing` instead.
+    """
+    df = (
+        spark.read.option("header", "true")
+        .option("mode", "PERMISSIVE")
+        .option("nullValue", None)
+        .option("emptyValue", "")
+        .csv(path)
+    )
+    return df.select(*[F.col(c).cast("string") if c in df.columns else F.lit(None).cast("string").alias(c)
+                       for c in columns])
+
+
+def typed_claims(raw: DataFrame) -> DataFrame:
+    """Raw text claims with quantity and time converted; price stays text."""
+    return raw.select(
+        "id", "npi", "ndc", "price",
+        F.trim("quantity").try_cast("double").alias("quantity"),
+        F.trim("timestamp").try_cast("timestamp_ntz").alias("timestamp"),
+    )
