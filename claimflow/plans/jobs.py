@@ -307,6 +307,30 @@ def claim_metrics_job(spark: SparkSession, tables_dir: str, output_path: str) ->
     return result
 
 
+def claim_metrics_run(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFrame:
+    """One full metrics run: write metrics and rejected records, return the run's row counts.
+
+    ``output_dir/metrics`` gets the result as one JSON array file and
+    ``output_dir/rejected`` the rows failing the presence check. Rows
+    written are counted with an observation while the metrics are written,
+    so the count costs no extra pass over the result.
+    """
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    base = output_dir.rstrip("/")
+    t = _tables(spark, tables_dir)
+    written = Observation("metrics_written")
+    result = metrics.claim_metrics(t.claims, t.reverts, t.pharmacies).observe(
+        written, F.count(F.lit(1)).alias("rows")
+    )
+    write_json_array(result, f"{base}/metrics", single_file=True)
+    write_json_lines(quality.rejected_records(t.claims, t.reverts, t.pharmacies), f"{base}/rejected")
+    inputs = quality.input_counts(t.claims, t.reverts, t.pharmacies)
+    rows = int(written.get["rows"])
+    return inputs.unionByName(spark.createDataFrame([("metrics_written", rows)], "stage string, row_count bigint"))
+
+
 def cheapest_chains_job(spark: SparkSession, tables_dir: str, output_path: str) -> DataFrame:
     """Compute the cheapest chains and overwrite ``output_path`` with JSON Lines."""
     result = cheapest_chains(spark, tables_dir)

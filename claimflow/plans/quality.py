@@ -38,8 +38,8 @@ def invalid_prices(claims: DataFrame, pharmacies: DataFrame) -> DataFrame:
     return only_listed(bad, pharmacies).select("id", "npi", "ndc", "price", "src_file")
 
 
-def run_counts(claims: DataFrame, reverts: DataFrame, pharmacies: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Rows read and valid per input, and rows of the metrics result."""
+def input_counts(claims: DataFrame, reverts: DataFrame, pharmacies: DataFrame) -> DataFrame:
+    """Rows read and rows passing the presence check, per input (six stages)."""
     def counts(df: DataFrame, name: str, valid) -> DataFrame:
         agg = df.agg(F.count(F.lit(1)).alias("read"), F.count_if(valid).alias("valid"))
         return agg.select(F.inline(F.array(
@@ -47,17 +47,21 @@ def run_counts(claims: DataFrame, reverts: DataFrame, pharmacies: DataFrame, met
             F.struct(F.lit(f"{name}_valid").alias("stage"), F.col("valid").alias("row_count")),
         )))
 
-    written = metrics.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit("metrics_written").alias("stage"), "row_count"
-    )
     return (
         counts(pharmacies, "pharmacies", all_present(PHARMACY_FIELDS))
         .unionByName(counts(claims, "claims", all_present(CLAIM_FIELDS)))
         .unionByName(counts(reverts, "reverts", all_present(REVERT_FIELDS)))
-        .unionByName(written)
     )
 
 
+def run_counts(claims: DataFrame, reverts: DataFrame, pharmacies: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Rows read and valid per input, and rows of the metrics result."""
+    written = metrics.agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit("metrics_written").alias("stage"), "row_count"
+    )
+    return input_counts(claims, reverts, pharmacies).unionByName(written)
+
+
 def column_null_profile(claims: DataFrame, reverts: DataFrame, pharmacies: DataFrame) -> DataFrame:
     """Per table and column: rows, null values and '' values (text columns only).
 

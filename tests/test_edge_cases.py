@@ -113,3 +113,14 @@ def test_json_lines_leave_out_nulls(spark, scratch):
     assert sorted(tuple(r) for r in back.select("ndc", "v").collect()) == [("A", None), ("B", 1.5)]
     text = "".join(open(os.path.join(out, f)).read() for f in os.listdir(out) if f.endswith(".json"))
     assert '"v":null' not in text
+
+
+def test_metrics_run_counts_rows_written(spark, small_dir, scratch):
+    from claimflow.plans import jobs
+
+    out = os.path.join(scratch, "run")
+    counts = {r["stage"]: r["row_count"] for r in jobs.claim_metrics_run(spark, small_dir, out).collect()}
+    assert counts == {r["stage"]: r["row_count"] for r in jobs.run_counts(spark, small_dir).collect()}
+    part = [f for f in os.listdir(os.path.join(out, "metrics")) if f.startswith("part-")][0]
+    with open(os.path.join(out, "metrics", part), encoding="utf-8") as fh:
+        assert len(json.load(fh)) == counts["metrics_written"]
