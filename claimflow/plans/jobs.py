@@ -312,23 +312,20 @@ def claim_metrics_run(spark: SparkSession, tables_dir: str, output_dir: str) ->
 
     ``output_dir/metrics`` gets the result as one JSON array file and
     ``output_dir/rejected`` the rows failing the presence check. Rows
-    written are counted with an observation while the metrics are written,
-    so the count costs no extra pass over the result.
+    written are counted from the written file — one element per line — so
+    the metrics are not computed twice.
     """
-    from pyspark.sql import Observation
     from pyspark.sql import functions as F
 
     base = output_dir.rstrip("/")
     t = _tables(spark, tables_dir)
-    written = Observation("metrics_written")
-    result = metrics.claim_metrics(t.claims, t.reverts, t.pharmacies).observe(
-        written, F.count(F.lit(1)).alias("rows")
-    )
+    result = metrics.claim_metrics(t.claims, t.reverts, t.pharmacies)
     write_json_array(result, f"{base}/metrics", single_file=True)
     write_json_lines(quality.rejected_records(t.claims, t.reverts, t.pharmacies), f"{base}/rejected")
-    inputs = quality.input_counts(t.claims, t.reverts, t.pharmacies)
-    rows = int(written.get["rows"])
-    return inputs.unionByName(spark.createDataFrame([("metrics_written", rows)], "stage string, row_count bigint"))
+    written = spark.read.text(f"{base}/metrics").agg(
+        F.count_if(F.col("value").rlike(r"^[\[,]\{")).alias("row_count")
+    ).select(F.lit("metrics_written").alias("stage"), "row_count")
+    return quality.input_counts(t.claims, t.reverts, t.pharmacies).unionByName(written)
 
 
 def cheapest_chains_job(spark: SparkSession, tables_dir: str, output_path: str) -> DataFrame:
