@@ -236,3 +236,20 @@ def _across_blocks(full: DataFrame, grouped: DataFrame, percent: int) -> DataFra
         return pa.table({"node": pa.concat_arrays([nodes.take(pa.array(joined)), nodes.take(pa.array(label[joined]))]), "root": pa.concat_arrays([nodes.take(pa.array(label[joined]))] * 2)})
 
     return asking.unionByName(asked).groupBy("region", "i", "j").applyInArrow(between, "node binary, root binary")
+
+
+def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates: the one with the smallest id.
+
+    Rows with a null id and documents without words all stay. Rows that repeat
+    both id and text count as one document.
+    """
+    found = near_duplicates(docs, doc_id, text, width, percent)
+    gone = bounded_broadcast(stored(found.where(~F.col("kept")).select(F.col("doc_id").alias(doc_id)).distinct(), "dropped-ids"))
+    left = docs.join(gone, doc_id, "left_anti").select(docs.columns)
+    repeated = stored(docs.where(F.col(doc_id).isNotNull()).groupBy(doc_id).count().where("count > 1").select(doc_id), "repeated-ids")
+    if repeated.isEmpty():
+        return left
+    repeated = bounded_broadcast(repeated)
+    again = left.join(repeated, doc_id, "left_semi").dropDuplicates([doc_id, text])
+    return left.join(repeated, doc_id, "left_anti").unionByName(again).select(docs.columns)

@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflow.llm.decontamination import n_hit, overlaps
+from claimflow.llm.mixing import repeating_weights, training_plan
 from claimflow.llm.near_duplicates import near_duplicates
+from claimflow.llm.quality import Network, scored, trained
 from claimflow.llm.storage import table
 from claimflow.llm.token_files import read_token_files, write_token_files
 from claimflow.session import scratch_path
@@ -37,3 +40,36 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(table(spark, tables_dir, "documents"), percent=85)
+
+
+def document_benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    docs, items = table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")
+    found = overlaps(docs.select("doc_id", "text"), items).select("doc.doc_id", "n_words", n_hit().alias("n_hit"), "items")
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_training_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    plan = training_plan(table(spark, tables_dir, "documents"), repeating_weights(), carry=["doc_id"])
+    return plan.select("doc.doc_id", "size", "source_size", "target", "taken", "times")
+
+
+#: A text counts as good from this score on.
+GOOD = 0.7
+
+
+def _remainder(parts: int) -> F.Column:
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def quality_network(spark: SparkSession, tables_dir: str) -> Network:
+    """The quality network, which never sees the held-out quarter of the labels."""
+    labels = table(spark, tables_dir, "labels").where(_remainder(4) != 2)
+    return trained(table(spark, tables_dir, "documents"), labels)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = scored(docs.select("doc_id", "text"), quality_network(spark, tables_dir)).select("doc.doc_id", "score")
+    return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))

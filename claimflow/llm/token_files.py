@@ -17,6 +17,7 @@ table gives files without blocks. Other columns are ignored.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from claimflow.llm.huffman import Code, code_lengths
-from claimflow.llm.storage import stored
+from claimflow.llm.storage import small_batches, stored
 from claimflow.llm.words import words
 
 BLOCK_IDS = 1 << 18
@@ -44,6 +45,7 @@ class WordTokens:
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -55,7 +57,7 @@ class WordTokens:
         self.ids, self.used = np.empty(1 << 16, np.uint32), 0
 
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = [x.ids for a in range(0, len(texts), 4096) for x in self.tokenizer.encode_batch_fast(texts[a : a + 4096], add_special_tokens=False)]
         count = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter((i for x in found for i in x), np.uint32, int(count.sum()))
         while self.used + len(flat) > len(self.ids):
@@ -104,33 +106,19 @@ def encoder(path: str) -> WordTokens:
     return _encoders[path]
 
 
-def pieces(texts: list[str | None], size: int = 1 << 20) -> Iterator[tuple[int, int]]:
-    """Consecutive ranges of about ``size`` characters, one text at least."""
-    start, total = 0, 0
-    for k, text in enumerate(texts):
-        total += len(text or "")
-        if total >= size:
-            yield start, k + 1
-            start, total = k + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
-
-
 def encoded(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_tokens, packed): per document its ids with ``end_id`` after them, packed as zstd of 32-bit ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=1).compress
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
+        for batch in small_batches(batches):
             packed, counts = [], []
-            for a, b in pieces(texts):
-                ids, sizes = encoder(tokenizer).encode(texts[a:b])
-                for part in np.split(ids, np.cumsum(sizes)[:-1]):
-                    part = np.append(part, np.uint32(end_id)).astype("<u4")
-                    # the four bytes of the ids apart: the upper ones are nearly constant
-                    packed.append(pack(part.view(np.uint8).reshape(-1, 4).T.tobytes()))
-                    counts.append(len(part))
+            ids, sizes = encoder(tokenizer).encode(batch.column(1).to_pylist())
+            for part in np.split(ids, np.cumsum(sizes)[:-1]):
+                part = np.append(part, np.uint32(end_id)).astype("<u4")
+                # the four bytes of the ids apart: the upper ones are nearly constant
+                packed.append(pack(part.view(np.uint8).reshape(-1, 4).T.tobytes()))
+                counts.append(len(part))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(packed, pa.binary())], ["doc_id", "n_tokens", "packed"])
 
     schema = T.StructType([T.StructField("doc_id", docs.schema[doc_id].dataType), T.StructField("n_tokens", T.LongType()), T.StructField("packed", T.BinaryType())])
