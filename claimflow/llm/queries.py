@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.llm.decontamination import n_hit, overlaps
+from claimflow.llm.fingerprints import as_text, edited_fingerprints, likeness, within_radius
 from claimflow.llm.mixing import repeating_weights, training_plan
 from claimflow.llm.near_duplicates import near_duplicates
 from claimflow.llm.quality import Network, scored, trained
-from claimflow.llm.storage import table
+from claimflow.llm.sharding import sharded
+from claimflow.llm.storage import stored, table
 from claimflow.llm.token_files import read_token_files, write_token_files
+from claimflow.llm.url_filter import judged
 from claimflow.session import scratch_path
 
 END_ID = 1
@@ -73,3 +76,28 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     found = scored(docs.select("doc_id", "text"), quality_network(spark, tables_dir)).select("doc.doc_id", "score")
     return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+SHARD_BYTES = 64 << 20
+BLOCK_RULES = ["net/", "example.com/de/"]
+ALLOW_RULES = ["example.net/en/", "org/fr/"]
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's shard of at most ``SHARD_BYTES`` of text."""
+    return sharded(table(spark, tables_dir, "documents"), SHARD_BYTES, carry=["doc_id"]).select("doc.doc_id", "bytes", "shard", "depth", "shard_bytes")
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    found = judged(table(spark, tables_dir, "pages").select("page_id", "url"), tokenizer_file(), BLOCK_RULES, ALLOW_RULES)
+    return found.select("page.page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every text and its edited form, and how many documents lie within three bits."""
+    found = stored(edited_fingerprints(table(spark, tables_dir, "documents")), "edited-fingerprints")
+    own = F.col("fingerprint")
+    return found.join(within_radius(found), "fingerprint").select(
+        "doc_id", "n_chars", "edited_sha256", as_text(own).alias("fingerprint"), as_text(F.col("edited_fingerprint")).alias("edited_fingerprint"),
+        likeness(own, F.col("edited_fingerprint")).alias("near_edited"), likeness(own, F.col("next_fingerprint")).alias("near_next"),
+        (F.col("n_near") - 1).alias("n_within_radius"))
