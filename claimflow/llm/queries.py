@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from claimflow.llm.decontamination import n_hit, overlaps
 from claimflow.llm.fingerprints import as_text, edited_fingerprints, likeness, within_radius
+from claimflow.llm.main_text import main_text
 from claimflow.llm.mixing import repeating_weights, training_plan
 from claimflow.llm.near_duplicates import near_duplicates
 from claimflow.llm.quality import Network, scored, trained
@@ -101,3 +102,8 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_chars", "edited_sha256", as_text(own).alias("fingerprint"), as_text(F.col("edited_fingerprint")).alias("edited_fingerprint"),
         likeness(own, F.col("edited_fingerprint")).alias("near_edited"), likeness(own, F.col("next_fingerprint")).alias("near_next"),
         (F.col("n_near") - 1).alias("n_within_radius"))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    found = main_text(table(spark, tables_dir, "pages"))
+    return found.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))

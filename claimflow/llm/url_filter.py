@@ -27,6 +27,7 @@ virus wager warez webcam xanax xxx
 """.split()
 
 LONGEST = 20  # letters of a word in the unigram model
+SMOOTHING = 50.0  # words
 UNKNOWN = "?"  # stands for stretches that are no word
 
 
@@ -111,12 +112,13 @@ def judged(pages: DataFrame, vocabulary: str, block: list[str], allow: list[str]
     spark = pages.sparkSession
     host, path = host_and_path(F.col(url).cast("string"))
     rows = pages.select(F.struct("*").alias("page"), host.alias("host"), path.alias("path"))
-    counts = {False: {}, True: dict.fromkeys(BLOCKED, 5)}
+    counts = {False: {}, True: dict.fromkeys(BLOCKED, 1)}
     for word, blocked, n in word_counts(rows, vocabulary).toLocalIterator():  # bounded by the vocabulary
         counts[blocked][word] = counts[blocked].get(word, 0) + n
-    size = len(counts[False].keys() | counts[True].keys())
     totals = {k: sum(v.values()) for k, v in counts.items()}
-    chance = lambda k, word: (counts[k].get(word, 0) + 1) / (totals[k] + size)
+    # Smoothed towards a word's share of all words, so that words common to both classes don't count.
+    share = lambda word: (counts[False].get(word, 0) + counts[True].get(word, 0)) / sum(totals.values())
+    chance = lambda k, word: (counts[k].get(word, 0) + SMOOTHING * share(word)) / (totals[k] + SMOOTHING)
     odds = spark.sparkContext.broadcast({w: math.log(chance(True, w) / chance(False, w)) for w in counts[False].keys() | counts[True].keys()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
