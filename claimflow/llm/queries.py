@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from claimflow.llm.decontamination import n_hit, overlaps
 from claimflow.llm.fingerprints import as_text, edited_fingerprints, likeness, within_radius
+from claimflow.llm.language_model import text_scores
 from claimflow.llm.main_text import main_text
 from claimflow.llm.mixing import repeating_weights, training_plan
 from claimflow.llm.near_duplicates import near_duplicates
@@ -107,3 +108,9 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = main_text(table(spark, tables_dir, "pages"))
     return found.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every text under a model of six sevenths of the texts."""
+    found = text_scores(table(spark, tables_dir, "documents"), _remainder(7) == 2, tokenizer_file(), carry=["doc_id"])
+    return found.select("doc.doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

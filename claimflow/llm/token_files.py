@@ -31,25 +31,37 @@ from pyspark.sql.window import Window
 
 from claimflow.llm.huffman import Code, code_lengths
 from claimflow.llm.storage import small_batches, stored
-from claimflow.llm.words import words
+from claimflow.llm.words import PARTS, words
 
 BLOCK_IDS = 1 << 18
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 3 << 19
 
 
 class WordTokens:
-    """Encodes texts with a tokenizer that never joins characters across white space.
+    """Encodes texts with a tokenizer that lower-cases them and treats runs of letters and of punctuation apart.
 
-    Each word is encoded by the tokenizer once and looked up by its hash from
-    then on. Past ``CACHED_WORDS`` words the memory starts afresh.
+    Each such part is encoded by the tokenizer once and looked up by its hash
+    from then on; past ``CACHED_WORDS`` parts the memory starts afresh. Texts
+    that may hold the name of a special token are encoded as a whole.
     """
 
+    kinds = PARTS
+
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        self.tokenizer = self.load(path)
+        self.clear()
+
+    def load(self, path: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.clear()
+        return Tokenizer.from_file(path)
+
+    def read(self, text: str | None) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+        return words(text, self.kinds)
+
+    def ids_of(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for a in range(0, len(texts), 4096) for x in self.tokenizer.encode_batch_fast(texts[a : a + 4096], add_special_tokens=False)]
 
     def clear(self) -> None:
         self.known = np.empty(0, np.uint64)
@@ -57,7 +69,7 @@ class WordTokens:
         self.ids, self.used = np.empty(1 << 16, np.uint32), 0
 
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        found = [x.ids for a in range(0, len(texts), 4096) for x in self.tokenizer.encode_batch_fast(texts[a : a + 4096], add_special_tokens=False)]
+        found = self.ids_of(texts)
         count = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter((i for x in found for i in x), np.uint32, int(count.sum()))
         while self.used + len(flat) > len(self.ids):
@@ -71,9 +83,12 @@ class WordTokens:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each text."""
+        if self.kinds is PARTS and any("<|" in (x or "") for x in texts):
+            found = [np.array(self.tokenizer.encode(x or "", add_special_tokens=False).ids, np.uint32) if "<|" in (x or "") else self.encode([x])[0] for x in texts]
+            return np.concatenate(found), np.fromiter(map(len, found), np.int64, len(found))
         if len(self.known) > CACHED_WORDS:
             self.clear()
-        found = [words(x, fold=False) for x in texts]
+        found = [self.read(x) for x in texts]
         sizes = np.fromiter((len(x[3]) for x in found), np.int64, len(found))
         hashes, where = np.unique(np.concatenate([x[3] for x in found]), return_inverse=True)
         if not len(hashes):

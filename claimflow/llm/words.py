@@ -11,14 +11,18 @@ import numpy as np
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
-_KEEP = np.arange(256, dtype=np.uint8)
 
-#: Bytes of words that end at white space: all but blank and the control characters 9 to 13.
-NOT_SPACE = np.ones(256, bool)
-NOT_SPACE[[32, 9, 10, 11, 12, 13]] = False
-#: Bytes of words made of ASCII letters and digits and of every character beyond ASCII.
-LETTERS = np.zeros(256, bool)
-LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+# Kinds of bytes: 0 stands between words, all others in them. A word is also cut between kinds 1 and 2.
+#: Words that end at white space: blank and the control characters 9 to 13.
+NOT_SPACE = np.full(256, 3, np.uint8)
+NOT_SPACE[[32, 9, 10, 11, 12, 13]] = 0
+#: Words of ASCII letters and digits and of every character beyond ASCII.
+LETTERS = np.zeros(256, np.uint8)
+LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 3
+#: White space ends a word, and so does a change between ASCII letters and ASCII punctuation other than the apostrophe.
+PARTS = NOT_SPACE.copy()
+PARTS[[*range(65, 91), *range(97, 123)]] = 1
+PARTS[[x for x in range(33, 127) if not chr(x).isalnum() and chr(x) != "'"]] = 2
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 _BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
@@ -45,20 +49,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def words(text: str | None, alphabet: np.ndarray = NOT_SPACE, fold: bool = True) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+def words(text: str | None, alphabet: np.ndarray = NOT_SPACE) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
     """The text's UTF-8 bytes and each word's first byte, end and hash.
 
-    ``alphabet`` marks the bytes that words consist of; with ``fold``, A-Z
-    count as a-z. Null reads as an empty text, which has no words.
+    ``alphabet`` gives the kind of every byte; A-Z count as
+    a-z. Null reads as an empty text, which has no words.
     """
     encoded = (text or "").encode("utf-8", "surrogatepass")
     raw = np.frombuffer(encoded, np.uint8)
-    inside = np.zeros(len(raw) + 2, np.int8)
-    inside[1:-1] = alphabet[raw]
-    edge = np.flatnonzero(np.diff(inside))
-    start, end = edge[::2], edge[1::2]
+    kind = np.zeros(len(raw) + 2, np.uint8)
+    kind[1:-1] = alphabet[raw]
+    inside = kind > 0
+    cut = (inside[1:] != inside[:-1]) | (kind[1:] + kind[:-1] == 3)
+    start, end = np.flatnonzero(cut[:-1] & inside[1:-1]), np.flatnonzero(cut[1:] & inside[1:-1]) + 1
     total = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[(_FOLD if fold else _KEEP)[raw]] * _power(_STEP, len(raw)), out=total[1:])
+    np.cumsum(_BYTE_VALUES[_FOLD[raw]] * _power(_STEP, len(raw)), out=total[1:])
     return encoded, start, end, mix((total[end] - total[start]) * _power(_BACK, len(raw) + 1)[start])
 
 
