@@ -27,7 +27,7 @@ virus wager warez webcam xanax xxx
 """.split()
 
 LONGEST = 20  # letters of a word in the unigram model
-SMOOTHING = 50.0  # words
+SMOOTHING = 5.0  # words
 UNKNOWN = "?"  # stands for stretches that are no word
 
 
@@ -112,7 +112,7 @@ def judged(pages: DataFrame, vocabulary: str, block: list[str], allow: list[str]
     spark = pages.sparkSession
     host, path = host_and_path(F.col(url).cast("string"))
     rows = pages.select(F.struct("*").alias("page"), host.alias("host"), path.alias("path"))
-    counts = {False: {}, True: dict.fromkeys(BLOCKED, 1)}
+    counts = {False: {}, True: dict.fromkeys(BLOCKED, 0.1)}
     for word, blocked, n in word_counts(rows, vocabulary).toLocalIterator():  # bounded by the vocabulary
         counts[blocked][word] = counts[blocked].get(word, 0) + n
     totals = {k: sum(v.values()) for k, v in counts.items()}
