@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 PRICE_TYPE = "decimal(20,6)"
 
 # A plain decimal number: optional sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def col_(c: str | Column) -> Column:
@@ -91,15 +91,17 @@ def round_money(value: Column, places: int) -> Column:
 def exact_mean(total: Column, count: Column, places: int = 2) -> Column:
     """``total / count`` rounded half-up, null when count is 0.
 
-    Division on decimals keeps 14 fractional digits, far more than the
-    rounding needs, and never depends on the order rows were summed in.
+    The total is read as ``decimal(30,6)`` whatever its type: its division
+    keeps 14 fractional digits, while that of a wider type would round to six
+    first. The result never depends on the order rows were summed in.
     """
-    return round_money(F.try_divide(total, count.cast("decimal(20,0)")), places)
+    return round_money(F.try_divide(total.cast("decimal(30,6)"), count.cast("decimal(20,0)")), places)
 
 
 def parse_number(text: str | Column) -> Column:
-    """A number in text form as a double, null when it is not a number."""
-    return F.trim(col_(text)).try_cast("double")
+    """A number in text form as a double, null when it is not a (finite) number."""
+    value = F.trim(col_(text)).try_cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def parse_timestamp(text: str | Column) -> Column:

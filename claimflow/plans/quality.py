@@ -95,9 +95,9 @@ def malformed_codes(claims: DataFrame) -> DataFrame:
     (field, value) pairs, which are then counted.
     """
     pairs = F.array(
-        F.when(is_present("npi") & ~F.col("npi").rlike(r"^[0-9]{10}$"),
+        F.when(is_present("npi") & ~F.col("npi").rlike(r"^[0-9]{10}\z"),
                F.struct(F.lit("npi").alias("field"), F.col("npi").alias("value"))),
-        F.when(is_present("ndc") & ~F.col("ndc").rlike(r"^[0-9]{11}$"),
+        F.when(is_present("ndc") & ~F.col("ndc").rlike(r"^[0-9]{11}\z"),
                F.struct(F.lit("ndc").alias("field"), F.col("ndc").alias("value"))),
     )
     exploded = claims.select(F.explode(F.array_compact(pairs)).alias("p")).select("p.field", "p.value")

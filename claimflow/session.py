@@ -47,8 +47,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting must name shared storage, and it is used as
-    given. Only when it is unset — a local development session — is a fresh
-    local folder created for this session.
+    given. Where it is unset, a session with a local master gets a fresh
+    local folder; on a cluster, whose machines don't see each other's disks,
+    that is an error.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -59,6 +60,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc._jsc.sc().getCheckpointDir()
     if not current.isEmpty():
         return current.get()
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise RuntimeError("spark.checkpoint.dir must name a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="claimflow-checkpoints-")
     sc.setCheckpointDir(local)
     return sc._jsc.sc().getCheckpointDir().get()

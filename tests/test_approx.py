@@ -15,9 +15,9 @@ PRICE = ("CASE WHEN regexp_full_match(trim(price), '[+-]?[0-9]+(\\.[0-9]+)?') "
          "THEN TRY_CAST(trim(price) AS DECIMAL(20, 6)) END")
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def tables_dir(request, medium_dir, odd_dir):
-    return medium_dir if request.param == "sf0.01" else odd_dir
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1", "odd"])
+def tables_dir(request, odd_dir):
+    return os.path.join(os.path.dirname(odd_dir), request.param)
 
 
 def _con(tables_dir):
@@ -34,15 +34,14 @@ def _rank_ok(values: list[float], v: float, q: float) -> bool:
     return v in values and below >= (q - 0.01) * n and above >= (1 - q - 0.01) * n
 
 
-def test_distinct_pharmacies_within_five_percent(spark, tables_dir):
+def test_distinct_pharmacies_are_exact(spark, tables_dir):
     exact = dict(_con(tables_dir).execute(
         "SELECT ndc, count(DISTINCT npi) FILTER (WHERE npi IS NOT NULL AND npi <> '') FROM claims "
         "WHERE ndc IS NOT NULL AND ndc <> '' GROUP BY ndc").fetchall())
     got = {r["ndc"]: r["approx_pharmacies"] for r in jobs.approx_pharmacies_per_drug(spark, tables_dir).collect()}
     assert set(got) == set(exact)
     for ndc, n in exact.items():
-        assert abs(got[ndc] - n) <= 0.05 * n
-        assert n == 0 or got[ndc] >= 1
+        assert got[ndc] == n
 
 
 def test_price_quantiles_within_rank_error(spark, tables_dir):
