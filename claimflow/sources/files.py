@@ -16,8 +16,9 @@ def read_landing_area(spark: SparkSession, root: str, folders=("claims", "revert
     """Every file directly inside ``root/<folder>/`` as one row.
 
     ``path`` is relative to ``root`` (``claims/output-1.json``), matching the
-    stored table. Files Spark hides (names starting with '_' or '.') are not
-    listed.
+    stored table. A file that is not UTF-8 has null content, which the parser
+    reports as unreadable. Files Spark hides (names starting with '_' or '.')
+    are not listed.
     """
     base = root.rstrip("/")
     frames = []
@@ -29,7 +30,7 @@ def read_landing_area(spark: SparkSession, root: str, folders=("claims", "revert
             .select(
                 F.concat(F.lit(folder + "/"), F.regexp_extract("path", r"([^/]+)$", 1)).alias("path"),
                 F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-                F.decode("content", "UTF-8").alias("content"),
+                F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
             )
         )
     out = frames[0]

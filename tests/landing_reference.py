@@ -41,12 +41,9 @@ def parse_file(path: str, content: str):
     if path.endswith(".csv"):
         if content == "":
             return "empty", []
-        lines = content.replace("\r\n", "\n").split("\n")
-        header = next(csv.reader([lines[0]]))
-        data = [ln for ln in lines[1:] if ln != ""]
+        header, *data = [values for values in csv.reader(content.splitlines(keepends=True)) if values]
         recs = []
-        for i, ln in enumerate(data):
-            values = next(csv.reader([ln]))
+        for i, values in enumerate(data):
             rec = {}
             for j, name in enumerate(header):
                 rec[name] = values[j] if j < len(values) else None
