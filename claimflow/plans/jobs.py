@@ -264,6 +264,36 @@ def revert_time_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.revert_time_anomalies(t.reverts, t.claims)
 
 
+def cheapest_chain_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return chains.cheapest_chain_savings(t.claims, t.pharmacies)
+
+
+def monthly_fill_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return history.monthly_fill_completion(t.claims, t.pharmacies)
+
+
+def chain_price_index_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return network.chain_price_index_by_month(t.claims, t.pharmacies)
+
+
+def pharmacy_drug_price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suspicious prices among the claims and the claims keyed in by hand."""
+    t = _tables(spark, tables_dir)
+    claims = t.claims.unionByName(read_table(spark, tables_dir, "keyed_claims"))
+    return pricing.drug_price_outliers(claims, t.pharmacies)
+
+
+def claim_metrics_without_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The metrics job over all claims but those with suspicious prices."""
+    t = _tables(spark, tables_dir)
+    claims = t.claims.unionByName(read_table(spark, tables_dir, "keyed_claims"))
+    usual = pricing.without_outliers(claims, pricing.drug_price_outliers(claims, t.pharmacies))
+    return metrics.claim_metrics(usual, t.reverts, t.pharmacies)
+
+
 # Raw landing files.
 
 def ingest_landing_claims(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -157,34 +157,37 @@ def unlisted_pharmacy_claims(claims: DataFrame, pharmacies: DataFrame) -> DataFr
     )
 
 
+def repeated_rows(df: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` occurs in more than one row; null is a value like any other.
+
+    The repeated keys are found from the key alone, so that only their rows
+    meet the distinct counts, which copy each row once per count.
+    """
+    repeated = df.groupBy(F.col(key).alias("repeated")).agg(F.count("*").alias("rows")).where("rows > 1")
+    return df.join(repeated, df[key].eqNullSafe(repeated["repeated"]), "left_semi")
+
+
 def duplicate_claim_ids(claims: DataFrame) -> DataFrame:
     """Claim ids seen in more than one row: exact re-deliveries versus changed versions."""
-    whole_row = F.struct(*[F.col(c) for c in claims.columns])
-    agg = claims.where(is_present("id")).groupBy("id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(whole_row).alias("distinct_rows"),
+    return repeated_rows(claims.where(is_present("id")), "id").groupBy("id").agg(
+        F.count("*").alias("rows"),
+        F.count_distinct(F.struct(*claims.columns)).alias("distinct_rows"),
         F.count_distinct("price").alias("distinct_prices"),
         F.count_distinct("src_file").alias("files"),
         F.min("loaded_at").alias("first_loaded"),
         F.max("loaded_at").alias("last_loaded"),
     )
-    return agg.where(F.col("rows") > 1)
 
 
 def repeated_revert_ids(reverts: DataFrame) -> DataFrame:
     """Revert ids in more than one row, with how their claims and times differ."""
-    whole_row = F.struct(*[F.col(c) for c in reverts.columns])
-    agg = reverts.groupBy("id").agg(
-        F.count(F.lit(1)).alias("rows"),
+    return repeated_rows(reverts, "id").groupBy("id").agg(
+        F.count("*").alias("rows"),
         F.count_distinct("claim_id").alias("distinct_claim_ids"),
         F.count_distinct("timestamp").alias("distinct_timestamps"),
         F.min("timestamp").alias("first_timestamp"),
         F.max("timestamp").alias("last_timestamp"),
-        F.count_distinct(whole_row).alias("distinct_rows"),
-    )
-    return agg.where(F.col("rows") > 1).select(
-        "id", "rows", "distinct_claim_ids", "distinct_timestamps", "first_timestamp",
-        "last_timestamp", (F.col("rows") - F.col("distinct_rows")).alias("exact_copies"),
+        (F.count("*") - F.count_distinct(F.struct(*reverts.columns))).alias("exact_copies"),
     )
 
 

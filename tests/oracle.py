@@ -13,7 +13,7 @@ import duckdb
 import claimflow.plans
 
 SQL_DIR = Path(claimflow.plans.__file__).parent / "sql"
-TABLES = ("claims", "reverts", "pharmacies", "landing_files")
+TABLES = ("claims", "keyed_claims", "reverts", "pharmacies", "landing_files")
 
 
 def sql_for(name: str) -> str:
