@@ -2,9 +2,11 @@
 
     python -m claimflow claim_metrics /data/tables /out/claim_metrics
     python -m claimflow cheapest_chains /data/tables /out/cheapest_chains --format jsonl
+    python -m claimflow raw-folder /data/landing /out/results
     python -m claimflow --list
 
-The report names are the functions of :mod:`claimflow.plans.jobs`. Output is
+``raw-folder`` runs the three main jobs on a folder of raw JSON and CSV
+files. The other names are the functions of :mod:`claimflow.plans.jobs`. Output is
 JSON Lines by default; ``--format json-array`` writes one JSON array file
 and ``--format parquet`` a Parquet folder. Existing output is overwritten.
 """
@@ -20,6 +22,8 @@ from pyspark.sql import SparkSession
 from claimflow.plans import jobs
 from claimflow.sources.sinks import write_json_array, write_json_lines
 
+RAW_FOLDER = "raw-folder"
+
 
 def reports() -> dict:
     out = {}
@@ -42,9 +46,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.list or not args.report:
         print("\n".join(sorted(available)))
         return 0
-    if args.report not in available or not (args.tables_dir and args.output):
+    if args.report not in {RAW_FOLDER, *available} or not (args.tables_dir and args.output):
         parser.error(f"unknown report {args.report!r} or missing folders; see --list")
     spark = SparkSession.builder.appName(f"claimflow-{args.report}").getOrCreate()
+    if args.report == RAW_FOLDER:
+        jobs.run_raw_folder(spark, args.tables_dir, args.output)
+        return 0
     result = available[args.report](spark, args.tables_dir)
     if args.format == "json-array":
         write_json_array(result, args.output)

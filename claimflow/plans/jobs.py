@@ -8,8 +8,10 @@ functions that own an output also write it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimflow.plans import chains, history, ingest, metrics, models, network, pricing, quality, quantities
+from claimflow.sources.files import read_landing_area
 from claimflow.sources.sinks import write_json_array, write_json_lines
 from claimflow.sources.tables import ClaimTables, read_landing_files, read_table
 
@@ -345,8 +347,6 @@ def claim_metrics_run(spark: SparkSession, tables_dir: str, output_dir: str) ->
     written are counted from the written file — one element per line — so
     the metrics are not computed twice.
     """
-    from pyspark.sql import functions as F
-
     base = output_dir.rstrip("/")
     t = _tables(spark, tables_dir)
     result = metrics.claim_metrics(t.claims, t.reverts, t.pharmacies)
@@ -401,3 +401,35 @@ def common_quantities_from_landing_job(spark: SparkSession, landing: DataFrame,
     result = ingest.common_quantities_from_landing(landing)
     write_json_lines(result, output_path)
     return result
+
+
+def run_raw_folder(spark: SparkSession, root: str, output_dir: str) -> None:
+    """Run the three jobs on a folder of raw files, overwriting their results under ``output_dir``.
+
+    ``root`` holds the folders claims, reverts and pharmacies. Written are
+    ``metrics``, ``cheapest_chains`` and ``common_quantities``, and with them
+    the ``rejected`` records and the outcome of all ``files``, unreadable ones
+    included.
+    """
+    landing, base = read_landing_area(spark, root), output_dir.rstrip("/")
+    claim_metrics_from_landing_job(spark, landing, base)
+    cheapest_chains_from_landing_job(spark, landing, f"{base}/cheapest_chains")
+    common_quantities_from_landing_job(spark, landing, f"{base}/common_quantities")
+
+
+def raw_folder_summary(spark: SparkSession, output_dir: str) -> DataFrame:
+    """One row per drug in any result of :func:`run_raw_folder`, read from the written files."""
+    base = output_dir.rstrip("/")
+    chains_type, quantities_type = "array<struct<name:string,avg_price:double>>", "array<double>"
+    written = [
+        spark.read.schema("ndc string, fills bigint, reverted bigint").json(f"{base}/metrics", multiLine=True),
+        spark.read.schema(f"ndc string, chains {chains_type}").json(f"{base}/cheapest_chains"),
+        spark.read.schema(f"ndc string, top_quantities {quantities_type}").json(f"{base}/common_quantities"),
+    ]
+    rows = written[0].unionByName(written[1], True).unionByName(written[2], True)
+    return rows.groupBy("ndc").agg(
+        F.coalesce(F.sum("fills"), F.lit(0)).alias("fills"),
+        F.coalesce(F.sum("reverted"), F.lit(0)).alias("reverted"),
+        F.first("chains", ignorenulls=True).alias("chains"),
+        F.first("top_quantities", ignorenulls=True).alias("top_quantities"),
+    )

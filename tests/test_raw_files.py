@@ -6,6 +6,8 @@ import os
 
 import pytest
 
+from claimflow.__main__ import main
+from claimflow.plans import jobs, pricing
 from claimflow.sources import landing
 from claimflow.sources.files import read_landing_area
 
@@ -62,3 +64,30 @@ def test_a_file_that_is_not_utf8_stops_nothing(spark, scratch):
     assert _records(files) == [("pharmacies/good.csv", 1, {"chain": "health", "npi": "1"})]
     assert sorted(tuple(r) for r in landing.file_outcomes(files).collect()) == [
         ("pharmacies/bad.csv", "unreadable", 0, 0), ("pharmacies/good.csv", "loaded", 1, 1), ("pharmacies/note.txt", "unsupported", 0, 0)]
+
+
+def test_three_jobs_run_from_the_shell_on_a_raw_folder(spark, scratch):
+    contents = {
+        "claims/a.json": b'[{"id":"c1","npi":"1","ndc":"d","price":10.0,"quantity":2,"timestamp":"2025-01-01T00:00:00"}]',
+        "claims/b.csv": b'note,id,npi,ndc,price,quantity,timestamp\n"x,\n""y""","c2","1","d","20","2","2025-01-02T00:00:00"\n',
+        "claims/bad.csv": b"id\n\xff",
+        "reverts/a.json": b'[{"id":"r1","claim_id":"c2","timestamp":"2025-01-03T00:00:00"}]',
+        "pharmacies/a.csv": b"npi,chain\n1,health\n",
+    }
+    for path, content in contents.items():
+        os.makedirs(os.path.dirname(f"{scratch}/in/{path}"), exist_ok=True)
+        with open(f"{scratch}/in/{path}", "wb") as file:
+            file.write(content)
+    for _ in range(2):  # the second run overwrites the first
+        assert main(["raw-folder", f"{scratch}/in", f"{scratch}/out"]) == 0
+    rows = jobs.raw_folder_summary(spark, f"{scratch}/out").collect()
+    assert [r.asDict(recursive=True) for r in rows] == [
+        {"ndc": "d", "fills": 2, "reverted": 1, "chains": [{"name": "health", "avg_price": 15.0}], "top_quantities": [2.0]}]
+    outcomes = {r["path"]: r["status"] for r in spark.read.json(f"{scratch}/out/files").collect()}
+    assert outcomes["claims/bad.csv"] == "unreadable" and outcomes["claims/b.csv"] == "loaded"
+
+
+def test_outliers_are_kept_out(spark):
+    claims = spark.createDataFrame([("a", "9"), ("a", "9"), ("b", "9"), ("a", None)], "id string, price string")
+    outliers = spark.createDataFrame([("a", "9", 1.0)], "id string, price string, usual_price double")
+    assert sorted(r["id"] for r in pricing.without_outliers(claims, outliers).collect()) == ["a", "b"]
