@@ -55,7 +55,8 @@ def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """JSON Lines (or one object per line) under a fixed all-text schema.
 
     Numbers keep their literal text; fields missing from a line are null;
-    a line that is not a JSON object is dropped.
+    a line that is not a JSON object is dropped, and listed by
+    :func:`malformed_json_lines`.
     """
     return (
         spark.read.schema(schema)
@@ -65,15 +66,24 @@ def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
     )
 
 
+def malformed_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The lines that :func:`read_json_lines` drops: src_file, line."""
+    options = {"primitivesAsString": "true", "columnNameOfCorruptRecord": "malformed"}
+    parsed = F.from_json("value", f"{schema}, malformed string", options)
+    lines = spark.read.text(path).select(F.input_file_name().alias("src_file"), F.col("value").alias("line"), parsed["malformed"].alias("malformed"))
+    return lines.where("trim(line) <> '' and malformed is not null").select("src_file", "line")
+
+
 def read_csv_with_header(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """CSV files with a header line, columns bound by name, all text.
 
-    Every file must carry the same header; for folders whose files order
-    columns differently, parse them per file with
+    Every file must carry the same header, else reading fails; for folders
+    whose files order columns differently, parse them per file with
     :mod:`claimflow.sources.landing` instead.
     """
     df = (
         spark.read.option("header", "true")
+        .option("enforceSchema", "false")  # compare each file's header
         .option("mode", "PERMISSIVE")
         .option("nullValue", None)
         .option("emptyValue", "")

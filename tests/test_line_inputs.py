@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimflow.__main__ import main, reports
@@ -11,6 +12,7 @@ from claimflow.plans import metrics
 from claimflow.sources.files import (
     CLAIM_TEXT_SCHEMA,
     REVERT_TEXT_SCHEMA,
+    malformed_json_lines,
     read_csv_with_header,
     read_json_lines,
     typed_claims,
@@ -46,3 +48,19 @@ def test_command_line_writes_a_report(spark, small_dir, scratch):
     out = os.path.join(scratch, "cq")
     assert main(["common_quantities", small_dir, out]) == 0
     assert spark.read.json(out).count() > 0
+
+
+def test_csv_files_with_other_column_orders_are_refused(spark, scratch):
+    for name, text in {"a": "chain,npi\nhealth,1\n", "b": "npi,chain\n2,saver\n"}.items():
+        with open(f"{scratch}/{name}.csv", "w") as file:
+            file.write(text)
+    with pytest.raises(Exception, match="header"):
+        read_csv_with_header(spark, scratch, ["chain", "npi"]).collect()
+
+
+def test_lines_that_are_dropped_are_reported(spark, scratch):
+    with open(f"{scratch}/a.json", "w") as file:
+        file.write('{"id":"1","claim_id":7}\n{"id":"2",\n\n{"id":"3"}\nnone\n')
+    assert [r["id"] for r in read_json_lines(spark, scratch, REVERT_TEXT_SCHEMA).collect()] == ["1", "3"]
+    dropped = malformed_json_lines(spark, scratch, REVERT_TEXT_SCHEMA).collect()
+    assert [(os.path.basename(r["src_file"]), r["line"]) for r in dropped] == [("a.json", '{"id":"2",'), ("a.json", "none")]
