@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
+from tokenizers import normalizers
 
 from claimflow.llm.huffman import Code, code_lengths
 from claimflow.llm.storage import small_batches, stored
@@ -35,6 +36,12 @@ from claimflow.llm.words import PARTS, words
 
 BLOCK_IDS = 1 << 18
 CACHED_WORDS = 3 << 19
+#: The letter by which byte-level vocabularies write each byte: printable bytes stand for themselves, the others follow from 256 on.
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_LETTERS = {b: 256 + k for k, b in enumerate(sorted({*range(256)} - {*_PRINTED}))}
+
+#: What the tokenizers do to letters before they merge them.
+FOLD = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
 
 
 class WordTokens:
@@ -61,7 +68,21 @@ class WordTokens:
         return words(text, self.kinds)
 
     def ids_of(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for a in range(0, len(texts), 4096) for x in self.tokenizer.encode_batch_fast(texts[a : a + 4096], add_special_tokens=False)]
+        """The ids of each part. The tokenizer never splits a run of letters, so those go straight to its merges."""
+        found: list[list[int]] = [[]] * len(texts)
+        letters = [k for k, x in enumerate(texts) if x.isalpha()]
+        folded = FOLD.normalize_str(" ".join(texts[k] for k in letters))
+        spelled = folded.encode().decode("latin-1").translate(BYTE_LETTERS).split(chr(BYTE_LETTERS[32]))
+        merge, done = self.tokenizer.model.tokenize, set()
+        for k, plain, x in zip(letters, folded.split(" "), spelled):
+            if plain.isalpha():  # folding can add a mark to a letter
+                found[k] = [t.id for t in merge(x)]
+                done.add(k)
+        others = [k for k in range(len(texts)) if k not in done]
+        for a in range(0, len(others), 4096):
+            for k, x in zip(others[a:], self.tokenizer.encode_batch_fast([texts[k] for k in others[a : a + 4096]], add_special_tokens=False)):
+                found[k] = x.ids
+        return found
 
     def clear(self) -> None:
         self.known = np.empty(0, np.uint64)

@@ -18,7 +18,7 @@ from claimflow.llm.main_text import main_text
 from claimflow.llm.mixing import in_training_order, repeating_weights, training_plan
 from claimflow.llm.quality import Network, scored
 from claimflow.llm.sharding import sharded
-from claimflow.llm.token_files import read_token_files, write_token_files
+from claimflow.llm.token_files import WordTokens, read_token_files, write_token_files
 from claimflow.llm.url_filter import Words, judged
 from claimflow.session import scratch_path
 
@@ -60,6 +60,16 @@ def test_codes_decode_to_what_was_encoded():
         assert (code.decode(coded, marks, len(some)) == some).all()
 
 
+def test_single_words_get_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+
+    # letters that folding or composing changes, among them some that turn into a letter and a mark
+    parts = ["İstanbul", "ΣΑΣ", "\u212b", "A\u030a", "ǅ", "ß", "ẞ", "ﬁn", "ªº", "한국", "\u1112\u1161\u11ab", "हिन्दी", "東京", "'s", "...", "x1", "\u00a0", "Word"]
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    assert WordTokens(TOKENIZER).ids_of(parts) == [tokenizer.encode(x, add_special_tokens=False).ids for x in parts]
+    assert WordTokens(TOKENIZER).ids_of(["1"]) == [tokenizer.encode("1", add_special_tokens=False).ids]
+
+
 def test_token_files_hold_the_tokenizers_ids(spark, docs, empty):
     from tokenizers import Tokenizer
 
