@@ -29,6 +29,7 @@ virus wager warez webcam xanax xxx
 LONGEST = 20  # letters of a word in the unigram model
 SMOOTHING = 5.0  # words
 UNKNOWN = "?"  # stands for stretches that are no word
+DIGITS = "[0-9]+"  # hold no words; paths that differ in them alone are split once
 
 
 class Words:
@@ -83,11 +84,11 @@ def matching_rule(host: Column, path: Column, rules: list[str]) -> Column:
 
 
 def word_counts(urls: DataFrame, vocabulary: str) -> DataFrame:
-    """(word, blocked, n): how many distinct hosts of each class show a word in their name or first path parts.
+    """(word, blocked, n): how many distinct hosts of each class show a word in their name or paths.
 
     ``urls`` has ``host`` and ``path``. A host counts once per word, however
-    many pages it has. Digits and file names are no words. The words are those
-    of the vocabulary, which bounds the result.
+    many pages it has. Digits are no words. The words are those of the
+    vocabulary, which bounds the result.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,8 +98,7 @@ def word_counts(urls: DataFrame, vocabulary: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else ((), (), ()), (pa.string(), pa.string(), pa.bool_()))], ["host", "word", "blocked"])
 
     bad = set(BLOCKED)
-    folder = F.regexp_extract("path", r"^(.*/)", 1)
-    found = urls.select("host", folder.alias("path")).distinct().mapInArrow(run, "host string, word string, blocked boolean")
+    found = urls.select("host", F.regexp_replace("path", DIGITS, "0").alias("path")).distinct().mapInArrow(run, "host string, word string, blocked boolean")
     return found.distinct().groupBy("word", "blocked").agg(F.count("*").alias("n"))
 
 
@@ -125,8 +125,8 @@ def judged(pages: DataFrame, vocabulary: str, block: list[str], allow: list[str]
         split = Words(vocabulary).of
         score = lru_cache(1 << 16)(lambda text: sum(odds.value.get(word, 0.0) for word in split(text)))
         for batch in batches:
-            folders = (x.rpartition("/")[0] for x in batch.column(2).to_pylist())
-            scores = [score(a) + score(b) for a, b in zip(batch.column(1).to_pylist(), folders)]
+            paths = (re.sub(DIGITS, "0", x) for x in batch.column(2).to_pylist())
+            scores = [score(a) + score(b) for a, b in zip(batch.column(1).to_pylist(), paths)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, "block_score"])
 
     from pyspark.sql import types as T

@@ -170,6 +170,14 @@ def test_urls_by_rule_and_by_words(spark):
     assert judged(pages.limit(0), TOKENIZER, ["net/"], []).count() == 0
 
 
+def test_the_last_part_of_a_path_counts(spark):
+    urls = [f"http://casino{w}.example.com/online-casino-bonus" for w in ("club", "house", "world", "city", "star", "king")]
+    urls += [f"http://{w}.example.com/garden-news.html" for w in ("library", "school", "museum", "river", "music", "history")]
+    asked = ["http://paper.example.com/online-casino-bonus", "http://paper.example.com/garden-news.html"]
+    got = judged(spark.createDataFrame([(u,) for u in urls + asked], "url string"), TOKENIZER, [], []).select("page.url", "verdict").collect()
+    assert [dict(got)[u] for u in asked] == ["block", "allow"]
+
+
 def test_main_text_leaves_out_what_surrounds_it(spark):
     page = ("<html><head><title>T</title><script>x='</p><p>no'</script></head><body><header>Site</header><nav><ul><li>Menu</ul></nav><div class='cookie-notice'>Accept</div>"
             "<article><h1>On  {0}</h1><p>First &amp; <b>bold</b>\n text {0}<br>more<p>Second<form>Mail</form><section id=comments><p>Reader</section></article>"
