@@ -6,7 +6,8 @@ The streams of a host are aligned one after the other: what only some of them
 have turns optional, what repeats turns into a group. The result is a regular
 expression without alternatives, the host's wrapper. Its text slots are then
 kept or left out: those of menus, adverts, comments and the like go, and so does
-text that is the same on every page. Pages are read through their host's slots.
+text that is the same on every page. Whether a page's text lies in an article, a
+main element or neither is up to that page alone.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import html
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 
 import pandas as pd
@@ -152,22 +153,22 @@ def wrappers(shapes: DataFrame) -> DataFrame:
     return first.groupBy("host").applyInPandas(join, "host string, shape string").withColumnRenamed("shape", "wrapper")
 
 
-def chosen(wrapper: list, fixed: set[str]) -> list[str]:
-    """The slots of a wrapper that hold main text; ``fixed`` are slots with the same text on every page."""
+def chosen(found: Iterable[str], fixed: set[str]) -> set[str]:
+    """Those of a page's slots that hold main text; ``fixed`` are slots with the same text on every page of the host."""
 
     def aside(slot: str) -> bool:
         parts = slot.split("/")
         inner = parts.index("article") if "article" in parts else len(parts)
         return any(x.endswith("!") or x in ASIDE or x == "header" and k < inner for k, x in enumerate(parts))
 
-    slots = [x for x in dict.fromkeys(x[0] for x in wrapper) if not aside(x)]
+    slots = {x for x in found if not aside(x)}
     for name in ("article", "main"):
-        within = [x for x in slots if name in x.split("/")]
+        within = {x for x in slots if name in x.split("/")}
         slots = within or slots
         if within:
             break
-    changing = [x for x in slots if x not in fixed or x.rpartition("/")[2] in {"h1", "h2"}]
-    return changing if any(x not in fixed for x in slots) else slots
+    changing = {x for x in slots if x not in fixed or x.rpartition("/")[2] in {"h1", "h2"}}
+    return changing if slots - fixed else slots
 
 
 def main_text(pages: DataFrame, url: str = "url", page_html: str = "html") -> DataFrame:
@@ -180,34 +181,27 @@ def main_text(pages: DataFrame, url: str = "url", page_html: str = "html") -> Da
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            shapes, slots = [], []
+            slots = []
             for page in batch.column(1).to_pylist():
-                found = list(blocks(page))
-                shapes.append(json.dumps(shape(found)))
                 sums: dict[str, int] = {}
-                for path, text in found:
+                for path, text in blocks(page):
                     sums["/".join(path)] = zlib.crc32(text.encode("utf-8", "surrogatepass"), sums.get("/".join(path), 0))
                 slots.append([{"slot": k, "sum": v} for k, v in sums.items()])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shapes, pa.string()), pa.array(slots, pa.list_(pa.struct([("slot", pa.string()), ("sum", pa.int64())])))], ["host", "shape", "slots"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(slots, pa.list_(pa.struct([("slot", pa.string()), ("sum", pa.int64())])))], ["host", "slots"])
 
-    seen = stored(rows.select("host", "html").mapInArrow(describe, "host string, shape string, slots array<struct<slot: string, sum: bigint>>"), "page-shapes")
+    seen = stored(rows.select("host", "html").mapInArrow(describe, "host string, slots array<struct<slot: string, sum: bigint>>"), "page-slots")
     texts = seen.select("host", F.inline("slots")).groupBy("host", "slot").agg(F.count("*").alias("n"), F.min("sum").alias("a"), F.max("sum").alias("b"))
     fixed = texts.where((F.col("n") >= PAGES_TO_COMPARE) & (F.col("a") == F.col("b"))).groupBy("host").agg(F.collect_set("slot").alias("fixed"))
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = [chosen(json.loads(w), set(f or ())) for w, f in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.list_(pa.string()))], ["host", "kept"])
-
-    kept = stored(wrappers(seen).join(fixed, "host", "left").mapInArrow(choose, "host string, kept array<string>"), "wrappers")
+    fixed = stored(fixed, "fixed-slots")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             texts = []
-            for page, slots in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                slots = set(slots or ())
-                texts.append("\n\n".join(text for path, text in blocks(page) if "/".join(path) in slots))
+            for page, same in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                found = [("/".join(path), text) for path, text in blocks(page)]
+                slots = chosen((slot for slot, _ in found), set(same or ()))
+                texts.append("\n\n".join(text for slot, text in found if slot in slots))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["page", "text"])
 
-    joined = rows.join(bounded_broadcast(kept, 200_000), "host", "left").select("page", "html", "kept")
+    joined = rows.join(bounded_broadcast(fixed, 200_000), "host", "left").select("page", "html", "fixed")
     return joined.mapInArrow(read, T.StructType([joined.schema["page"], T.StructField("text", T.StringType())]))

@@ -188,6 +188,13 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert (got[None], got["u"], got["http://p.org"]) == ("", "", "Plain")
 
 
+def test_pages_with_and_without_an_article_share_a_host(spark):
+    rows = [("http://h.org/1", "<article><p>One</article><p>Around"), ("http://h.org/2", "<p>Two"), ("http://h.org/3", "<main><p>Three</main><p>Around"),
+            (None, "<article><p>Four</article>"), ("no url", "<p>Five")]
+    got = main_text(spark.createDataFrame(rows, "url string, html string")).select("text").collect()
+    assert sorted(r["text"] for r in got) == ["Five", "Four", "One", "Three", "Two"]
+
+
 def test_text_scores_follow_the_counts(docs, empty):
     from pyspark.sql import functions as F
 
