@@ -1,25 +1,18 @@
-"""Main text of web pages by wrappers learned per host.
-
-The pages of one host come from a few templates. Each page becomes a stream of
-block tags and text slots, in which repeated neighbours are one repeated group.
-The streams of a host are aligned one after the other: what only some of them
-have turns optional, what repeats turns into a group. The result is a regular
-expression without alternatives, the host's wrapper. Its text slots are then
-kept or left out: those of menus, adverts, comments and the like go, and so does
-text that is the same on every page. Whether a page's text lies in an article, a
+"""Main text of web pages by the tags around it, and by what the pages of a host share.
+
+Each page becomes a row of text slots, named by the tags that are open there.
+Slots of menus, adverts, comments and the like are left out, and so is text that
+is the same on every page of a host. Whether a page's text lies in an article, a
 main element or neither is up to that page alone.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
 import zlib
 from collections.abc import Iterable, Iterator
-from difflib import SequenceMatcher
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,56 +96,6 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
     yield from flush()
 
 
-def shape(found: list[tuple[tuple[str, ...], str]]) -> list:
-    """A page's slots in order: [path, optional, repeated]; a run of equal neighbours, of one or more slots, is one repeated group."""
-    out: list = []
-    for path, _ in found:
-        slot = "/".join(path)
-        if out and out[-1][0] == slot:
-            out[-1][2] = True
-            continue
-        out.append([slot, False, False])
-        for size in range(2, min(8, len(out) // 2) + 1):  # rows of cells and the like
-            if [x[0] for x in out[-size:]] == [x[0] for x in out[-2 * size : -size]]:
-                del out[-size:]
-                for x in out[-size:]:
-                    x[2] = True
-                break
-    return out
-
-
-def aligned(wrapper: list, other: list) -> list:
-    """One wrapper for all pages that either fits; slots that only one has turn optional."""
-    out: list = []
-    a, b = [x[0] for x in wrapper], [x[0] for x in other]
-    for kind, i, j, k, m in SequenceMatcher(None, a, b, autojunk=False).get_opcodes():
-        if kind == "equal":
-            out += [[x[0], x[1] or y[1], x[2] or y[2]] for x, y in zip(wrapper[i:j], other[k:m])]
-        else:
-            out += [[x[0], True, x[2]] for x in wrapper[i:j] + other[k:m]]
-    return out
-
-
-def wrappers(shapes: DataFrame) -> DataFrame:
-    """(host, wrapper) from (host, shape), both as JSON.
-
-    Equal shapes count once. A host's shapes are aligned in up to 16 groups
-    and the groups' wrappers with each other, so a host with most pages is
-    no single task's work.
-    """
-
-    def join(rows: pd.DataFrame) -> pd.DataFrame:
-        parts = sorted(set(rows["shape"]), key=lambda x: (-len(x), x))
-        wrapper = json.loads(parts[0])
-        for part in parts[1:]:
-            wrapper = aligned(wrapper, json.loads(part))
-        return pd.DataFrame({"host": [rows["host"].iloc[0]], "shape": [json.dumps(wrapper)]})
-
-    groups = shapes.select("host", "shape").distinct().withColumn("part", F.pmod(F.xxhash64("shape"), F.lit(16)))
-    first = groups.groupBy("host", "part").applyInPandas(join, "host string, shape string")
-    return first.groupBy("host").applyInPandas(join, "host string, shape string").withColumnRenamed("shape", "wrapper")
-
-
 def chosen(found: Iterable[str], fixed: set[str]) -> set[str]:
     """Those of a page's slots that hold main text; ``fixed`` are slots with the same text on every page of the host."""
 
