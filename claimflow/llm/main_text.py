@@ -1,17 +1,18 @@
 """Main text of web pages by the tags around it, and by what the pages of a host share.
 
-Each page becomes a row of text slots, named by the tags that are open there.
-Slots of menus, adverts, comments and the like are left out, and so is text that
-is the same on every page of a host. Whether a page's text lies in an article, a
-main element or neither is up to that page alone.
+Each page becomes a row of text blocks, each with the tags that are open there.
+Blocks of menus, adverts, comments and the like are left out. A page with an
+article, or else a main element, gives all other blocks in it. From a page with
+neither, blocks that nearly all pages of its host show are left out as well.
 """
 
 from __future__ import annotations
 
 import html
 import re
-import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from functools import lru_cache
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,7 +42,7 @@ disqus footer gdpr login masthead menu modal nav navbar navigation newsletter no
 popup promo promoted promotion recommended related replies reply respond responses search share sharing sidebar signup social sponsor
 sponsored subscribe subscription taboola tags toolbar topbar widget
 """.split())
-PAGES_TO_COMPARE = 8  # pages that must agree before a text counts as part of the template
+SHARED = 0.9  # part of a host's distinct pages that show a block of its template
 
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I | re.S)
@@ -96,22 +97,55 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
     yield from flush()
 
 
-def chosen(found: Iterable[str], fixed: set[str]) -> set[str]:
-    """Those of a page's slots that hold main text; ``fixed`` are slots with the same text on every page of the host."""
+@lru_cache(1 << 16)
+def aside(path: tuple[str, ...]) -> bool:
+    """Whether a block with these open elements is no main text."""
+    inner = path.index("article") if "article" in path else len(path)
+    return any(x.endswith("!") or x in ASIDE or x == "header" and k < inner for k, x in enumerate(path))
 
-    def aside(slot: str) -> bool:
-        parts = slot.split("/")
-        inner = parts.index("article") if "article" in parts else len(parts)
-        return any(x.endswith("!") or x in ASIDE or x == "header" and k < inner for k, x in enumerate(parts))
 
-    slots = {x for x in found if not aside(x)}
+def candidates(page: str | None) -> tuple[list[tuple[tuple[str, ...], str]], bool]:
+    """The blocks that may be main text, and whether an article or main element holds them."""
+    found = [x for x in blocks(page) if not aside(x[0])]
     for name in ("article", "main"):
-        within = {x for x in slots if name in x.split("/")}
-        slots = within or slots
+        within = [x for x in found if name in x[0]]
         if within:
-            break
-    changing = {x for x in slots if x not in fixed or x.rpartition("/")[2] in {"h1", "h2"}}
-    return changing if slots - fixed else slots
+            return within, True
+    return found, False
+
+
+def block_key(path: tuple[str, ...], text: str) -> int:
+    return int.from_bytes(blake2b(f"{'/'.join(path)} {text}".encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+
+
+def without_template(found: list[tuple[tuple[str, ...], str]], template: set[int]) -> list[tuple[tuple[str, ...], str]]:
+    """The blocks that are not in the template; all of them where that would take half the text, as from two versions of one page."""
+    left = [x for x in found if x[0][-1:] in {("h1",), ("h2",)} or block_key(*x) not in template]
+    size = lambda some: sum(len(text) for _, text in some)
+    return left if 2 * size(left) > size(found) else found
+
+
+def templates(rows: DataFrame) -> DataFrame:
+    """(host, template): keys of the blocks on nearly all of a host's distinct pages without an article or main element.
+
+    Pages with the same blocks count once, and a single page has no template.
+    """
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            hosts, keys = [], []
+            for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                found, marked = candidates(page)
+                if found and not marked:
+                    hosts.append(host)
+                    keys.append(sorted({block_key(*x) for x in found}))
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(keys, pa.list_(pa.int64()))], ["host", "keys"])
+
+    pages = stored(rows.select("host", "html").mapInArrow(describe, "host string, keys array<bigint>").distinct(), "page-blocks")
+    several = pages.groupBy("host").agg(F.count("*").alias("pages")).where("pages > 1")
+    shown = pages.select("host", F.explode("keys").alias("key")).groupBy("host", "key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = shown.join(bounded_broadcast(several), "host").where(F.col("n") >= SHARED * F.col("pages"))
+    return stored(shared.groupBy("host").agg(F.collect_list("key").alias("template")), "templates")
 
 
 def main_text(pages: DataFrame, url: str = "url", page_html: str = "html") -> DataFrame:
@@ -122,29 +156,15 @@ def main_text(pages: DataFrame, url: str = "url", page_html: str = "html") -> Da
     """
     rows = pages.select(F.struct("*").alias("page"), host_and_path(F.col(url).cast("string"))[0].alias("host"), F.col(page_html).cast("string").alias("html"))
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            slots = []
-            for page in batch.column(1).to_pylist():
-                sums: dict[str, int] = {}
-                for path, text in blocks(page):
-                    sums["/".join(path)] = zlib.crc32(text.encode("utf-8", "surrogatepass"), sums.get("/".join(path), 0))
-                slots.append([{"slot": k, "sum": v} for k, v in sums.items()])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(slots, pa.list_(pa.struct([("slot", pa.string()), ("sum", pa.int64())])))], ["host", "slots"])
-
-    seen = stored(rows.select("host", "html").mapInArrow(describe, "host string, slots array<struct<slot: string, sum: bigint>>"), "page-slots")
-    texts = seen.select("host", F.inline("slots")).groupBy("host", "slot").agg(F.count("*").alias("n"), F.min("sum").alias("a"), F.max("sum").alias("b"))
-    fixed = texts.where((F.col("n") >= PAGES_TO_COMPARE) & (F.col("a") == F.col("b"))).groupBy("host").agg(F.collect_set("slot").alias("fixed"))
-    fixed = stored(fixed, "fixed-slots")
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             texts = []
-            for page, same in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                found = [("/".join(path), text) for path, text in blocks(page)]
-                slots = chosen((slot for slot, _ in found), set(same or ()))
-                texts.append("\n\n".join(text for slot, text in found if slot in slots))
+            for page, template in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                found, marked = candidates(page)
+                if template and not marked:
+                    found = without_template(found, set(template))
+                texts.append("\n\n".join(text for _, text in found))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["page", "text"])
 
-    joined = rows.join(bounded_broadcast(fixed, 200_000), "host", "left").select("page", "html", "fixed")
+    joined = rows.join(bounded_broadcast(templates(rows), 200_000), "host", "left").select("page", "html", "template")
     return joined.mapInArrow(read, T.StructType([joined.schema["page"], T.StructField("text", T.StringType())]))

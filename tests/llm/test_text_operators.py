@@ -195,6 +195,17 @@ def test_pages_with_and_without_an_article_share_a_host(spark):
     assert sorted(r["text"] for r in got) == ["Five", "Four", "One", "Three", "Two"]
 
 
+def test_only_text_around_no_article_counts_as_template(spark):
+    article = "<article><h1>On {0}</h1><h3>Summary</h3><p>Text {0}</p><table><tr><td>Same</table></article>"
+    rows = [(f"http://a.org/{k}", article.format(k)) for k in range(9)] + [(f"http://copies.org/{k}", "<p>Text<blockquote>Quoted</blockquote>") for k in range(9)]
+    rows += [(f"http://b.org/{k}", f"<p>All about number {k}<p>A notice") for k in range(3)] + [("http://v.org/1", "<p>A long text"), ("http://v.org/2", "<p>A long text<p>More")]
+    got = dict(main_text(spark.createDataFrame(rows, "url string, html string")).select("page.url", "text").collect())
+    assert got["http://a.org/8"] == "On 8\n\nSummary\n\nText 8\n\nSame"
+    assert got["http://copies.org/8"] == "Text\n\nQuoted"
+    assert got["http://b.org/2"] == "All about number 2"
+    assert got["http://v.org/2"] == "A long text\n\nMore"
+
+
 def test_text_scores_follow_the_counts(docs, empty):
     from pyspark.sql import functions as F
 
