@@ -242,11 +242,15 @@ def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str =
     """``docs`` with one document of each group of near duplicates: the one with the smallest id.
 
     Rows with a null id and documents without words all stay. Rows that repeat
-    both id and text count as one document.
+    both id and text count as one document; other rows that share an id are
+    separate documents, of which each stays or goes by its own text.
     """
-    found = near_duplicates(docs, doc_id, text, width, percent)
-    gone = bounded_broadcast(stored(found.where(~F.col("kept")).select(F.col("doc_id").alias(doc_id)).distinct(), "dropped-ids"))
-    left = docs.join(gone, doc_id, "left_anti").select(docs.columns)
+    content = F.col(text).cast("string")
+    named = F.col(doc_id).isNotNull()
+    key = F.when(named, F.struct(F.col(doc_id).alias("id"), F.when(named, F.xxhash64(content)).alias("content")))  # both parts nullable, as in stored tables
+    found = near_duplicates(docs.select(key.alias("key"), content.alias("text")), "key", "text", width, percent)
+    gone = bounded_broadcast(stored(found.where(~F.col("kept")).select("doc_id.id", "doc_id.content").distinct().toDF("gone_id", "gone_content"), "dropped-documents"))
+    left = docs.join(gone, (F.col(doc_id) == F.col("gone_id")) & (F.xxhash64(content) == F.col("gone_content")), "left_anti")
     repeated = stored(docs.where(F.col(doc_id).isNotNull()).groupBy(doc_id).count().where("count > 1").select(doc_id), "repeated-ids")
     if repeated.isEmpty():
         return left

@@ -102,6 +102,14 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(docs, empty, monkeypatc
     assert near.near_duplicates(empty).count() == 0
 
 
+def test_documents_that_share_an_id_stay_or_go_by_their_own_text(spark):
+    other, third = prose(100), prose(100)
+    rows = [(3, BASE), (5, BASE + " more"), (5, other), (6, other + " more"), (7, third), (7, third + " more")]
+    left = near.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["doc_id"] for r in left) == [3, 5, 7]
+    assert {r["text"] for r in left if r["doc_id"] < 7} == {BASE, other}
+
+
 def test_hits_equal_a_search_for_every_window(spark, docs, empty):
     words = BASE.split()
     items = [("i1", " ".join(words[20:45])), ("i2", "Two words"), ("i3", None), ("i4", ""), (None, "one"), ("i1", " ".join(words[40:60]))]
