@@ -23,6 +23,9 @@ from claimflow.llm.queries import GOOD, quality_network, token_files_of
 from claimflow.llm.storage import table
 from claimflow.session import scratch_path
 
+#: Share of a document's words that benchmark passages may hold before the whole document goes instead of the passages.
+MOST_COVERED = 0.5
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose whole text the quality network accepts."""
@@ -35,8 +38,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without any passage of a benchmark item."""
-    return without_overlaps(docs, table(spark, tables_dir, "benchmark"))
+    """Documents without the passages of benchmark items; those that mostly consist of such passages go as a whole."""
+    return without_overlaps(docs, table(spark, tables_dir, "benchmark"), most_share=MOST_COVERED)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -110,6 +110,16 @@ def test_documents_that_share_an_id_stay_or_go_by_their_own_text(spark):
     assert {r["text"] for r in left if r["doc_id"] < 7} == {BASE, other}
 
 
+def test_a_quoted_benchmark_passage_is_cut_from_a_long_document(spark, scratch):
+    import corpus_pipeline
+
+    item, around = prose(12), prose(200)
+    spark.createDataFrame([("i", item)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, f"{around} {item} {around}"), (2, f"{item} end")], "doc_id long, text string")
+    left = corpus_pipeline.clean_documents(spark, docs, scratch).collect()
+    assert [(r["doc_id"], r["text"].split()) for r in left] == [(1, around.split() * 2)]
+
+
 def test_hits_equal_a_search_for_every_window(spark, docs, empty):
     words = BASE.split()
     items = [("i1", " ".join(words[20:45])), ("i2", "Two words"), ("i3", None), ("i4", ""), (None, "one"), ("i1", " ".join(words[40:60]))]
