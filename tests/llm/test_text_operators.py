@@ -144,6 +144,13 @@ def test_a_mix_meets_its_targets(docs, empty):
     assert in_training_order(training_plan(empty, repeating_weights())).columns == docs.columns
 
 
+def test_few_documents_come_within_half_a_document_of_the_target(spark):
+    rows = [(i, prose(100), source) for source, n in (("a", 10), ("b", 10), ("c", 20), (None, 3)) for i in range(n)]
+    plan = training_plan(spark.createDataFrame(rows, "doc_id long, text string, source string"), repeating_weights())
+    for taken, target in plan.groupBy("source").agg({"taken": "sum", "target": "max"}).select("sum(taken)", "max(target)").collect():
+        assert abs(taken - target) <= 50 + 1e-6
+
+
 def test_the_quality_network_learns_and_scores_whole_texts(docs, empty):
     good, bad = [prose(80).encode() for _ in range(150)], [(prose(40).upper() + "!!").replace(" ", "!! ").encode() for _ in range(150)]
     network = Network().fit(good[:100] + bad[:100], np.repeat([1.0, 0.0], 100).astype(np.float32), steps=150)
