@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from claimflow.plans import chains, history, ingest, metrics, models, network, pricing, quality, quantities
 from claimflow.sources.files import read_landing_area
-from claimflow.sources.sinks import write_json_array, write_json_lines
+from claimflow.sources.landing import rejected_of
+from claimflow.sources.large_files import read_large_area
+from claimflow.sources.sinks import read_json_array, write_json_array, write_json_lines
 from claimflow.sources.tables import ClaimTables, read_landing_files, read_table
 
 
@@ -389,6 +391,20 @@ def claim_metrics_from_landing_job(spark: SparkSession, landing: DataFrame, outp
     return result
 
 
+def claim_metrics_from_large_files_job(spark: SparkSession, root: str, output_dir: str) -> DataFrame:
+    """The metrics job on a folder of raw files of any size; returns the metrics as written.
+
+    The outputs are those of :func:`claim_metrics_from_landing_job`.
+    """
+    base = output_dir.rstrip("/")
+    files = read_large_area(spark, root)
+    result = ingest.claim_metrics_from_records(files.records)
+    write_json_array(result, f"{base}/metrics", single_file=True)
+    write_json_lines(rejected_of(files.records), f"{base}/rejected")
+    write_json_lines(files.outcomes, f"{base}/files")
+    return read_json_array(spark, f"{base}/metrics", result.schema)
+
+
 def cheapest_chains_from_landing_job(spark: SparkSession, landing: DataFrame, output_path: str) -> DataFrame:
     """The cheapest-chains job from raw files, overwriting ``output_path`` with JSON Lines."""
     result = ingest.cheapest_chains_from_landing(landing)
