@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.plans import chains, history, ingest, metrics, models, network, pricing, quality, quantities
+from claimflow.plans import chains, history, ingest, metrics, models, network, pricing, quality, quantities, timelines
 from claimflow.sources.files import read_landing_area
 from claimflow.sources.landing import rejected_of
 from claimflow.sources.large_files import read_large_area
@@ -298,6 +298,15 @@ def claim_metrics_without_outliers(spark: SparkSession, tables_dir: str) -> Data
     return metrics.claim_metrics(usual, t.reverts, t.pharmacies)
 
 
+def previous_fill_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timelines.previous_fill_price(read_table(spark, tables_dir, "keyed_claims"), _claims(spark, tables_dir))
+
+
+def open_reversal_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return timelines.open_reversal_peaks(t.claims, t.reverts)
+
+
 # Raw landing files.
 
 def ingest_landing_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
