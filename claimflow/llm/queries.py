@@ -11,13 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflow.llm.collocations import collocations
 from claimflow.llm.decontamination import n_hit, overlaps
 from claimflow.llm.fingerprints import as_text, edited_fingerprints, likeness, within_radius
 from claimflow.llm.language_model import text_scores
 from claimflow.llm.main_text import main_text
 from claimflow.llm.mixing import repeating_weights, training_plan
 from claimflow.llm.near_duplicates import near_duplicates
+from claimflow.llm.pieces import with_piece_ids, with_piece_text
 from claimflow.llm.quality import Network, scored, trained
+from claimflow.llm.ranked_search import ranked
 from claimflow.llm.sharding import sharded
 from claimflow.llm.storage import stored, table
 from claimflow.llm.token_files import read_token_files, write_token_files
@@ -114,3 +117,24 @@ def document_text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every text under a model of six sevenths of the texts."""
     found = text_scores(table(spark, tables_dir, "documents"), _remainder(7) == 2, tokenizer_file(), carry=["doc_id"])
     return found.select("doc.doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return collocations(table(spark, tables_dir, "documents"))
+
+
+def piece_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every text's SentencePiece ids and of the text they decode to."""
+    found = with_piece_text(with_piece_ids(table(spark, tables_dir, "documents").select("doc_id", "text"), piece_model()), piece_model())
+    return found.select(
+        "doc.doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best documents for each benchmark item."""
+    return ranked(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
