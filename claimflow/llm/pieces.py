@@ -30,7 +30,7 @@ from claimflow.llm.storage import small_batches
 
 SPACE = "▁"  # stands for a blank in pieces
 CUT = "\ud800"  # half a character, which no text holds
-KEPT_WORDS, KEPT_LENGTH = 400_000, 64  # words whose ids a task remembers
+KEPT_WORDS, KEPT_LENGTH = 300_000, 64  # words whose ids a task remembers
 KEPT_PAIRS = 1_000_000
 
 
@@ -59,7 +59,9 @@ class Encoder:
         # Nothing merges across the start of a run of blanks or across a line break, unless a piece holds one inside.
         self.divides = not any(re.search(f"[^{SPACE}]{SPACE}|\n", piece) for piece in self.order)
         self.pairs: dict[int, bool] = {}  # whether two pieces fit, by their numbers
+        self.inside = {piece[k:k + 2] for piece in self.order for k in range(len(piece) - 1)}
         self.known: dict[str, bytes] = {}  # ids of words as 32-bit integers
+        self.before: dict[str, bytes] = {}  # those known before the table was last full
 
     def _grow(self, piece: str, order: float) -> None:
         """Note how ``piece`` is merged; one that merging never makes stays out of the table."""
@@ -107,6 +109,20 @@ class Encoder:
                 at -= piece[1]
         return ids[::-1]
 
+    def _known(self, word: str) -> bytes | None:
+        return self.known.get(word) or self.before.get(word)
+
+    def _new(self, word: str) -> bytes:
+        """Ids of a new word. Last characters that no piece joins to the one before, as most commas, are encoded apart."""
+        end = len(word)
+        while end > 1 and word[end - 2:end] not in self.inside:
+            end -= 1
+        ids = [self._known(word[:end]) or self._packed(word[:end]), *(self._known(x) or self._packed(x) for x in word[end:])]
+        return b"".join(ids)
+
+    def _packed(self, word: str) -> bytes:
+        return np.array(self._word(word), np.int32).tobytes()
+
     def _words(self, text: str) -> list[str]:
         """Parts of a normalised text that merging never joins."""
         if not self.divides:
@@ -121,9 +137,9 @@ class Encoder:
         found = self._words(self.library.normalize(text)) if text else []
         new = {*found}.difference(self.known)
         if len(self.known) + len(new) > KEPT_WORDS:
-            self.known, new = {}, {*found}
+            self.before, self.known, new = self.known, {}, {*found}
         for word in new:
-            self.known[word] = np.array(self._word(word), np.int32).tobytes()
+            self.known[word] = self._known(word) or self._new(word)
         ids = b"".join(map(self.known.__getitem__, found))
         for word in new:
             if len(word) > KEPT_LENGTH:

@@ -79,6 +79,7 @@ def test_collocations_of_nothing(docs):
 def test_pieces_equal_the_library(docs, texts, spark):
     rng = random.Random(5)
     odd = ["".join(rng.choice(["a", "e", "th", " ", "  ", "é", "\n", "漢", "😀", "▁", "ing", "..", "==", "\t", "\x00", "<s>"]) for _ in range(rng.randint(1, 20))) for _ in range(3000)]
+    odd += ["7" * 50_000, "a" * 50_000, " " * 50_000, "," * 50_000]
     rows = spark.createDataFrame([(k, x) for k, x in enumerate([*texts, *odd])], "doc_id long, text string")
     library = SentencePieceProcessor(model_file=MODEL)
     found = with_piece_text(with_piece_ids(rows, MODEL), MODEL).collect()
