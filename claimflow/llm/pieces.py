@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -42,12 +43,20 @@ class Encoder:
         special = lambda k: model.is_control(k) or model.is_unknown(k) or model.is_byte(k) or model.is_unused(k)
         self.ids = {model.id_to_piece(k): k for k in range(model.get_piece_size()) if not special(k)}
         self.order = {piece: -model.get_score(k) for piece, k in self.ids.items() if len(piece) > 1}  # smallest merges first
+        self.inside = {piece[k:k + 2] for piece in self.order for k in range(len(piece) - 1)}
+        # Pieces that share one score, as runs of blanks do, have no order among them: they are merged last, from the left.
+        shared = Counter(self.order.values())
+        self.last = {piece for piece, order in self.order.items() if shared[order] > 1}
+        if self.last and min(self.order[piece] for piece in self.last) < max(order for piece, order in self.order.items() if piece not in self.last):
+            raise ValueError("pieces with equal scores must have the lowest score of all")
+        self.order = {piece: order for piece, order in self.order.items() if piece not in self.last}
+        self.last_pairs = {piece[:2] for piece in self.last}
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.end = model.eos_id()
         # Pieces at the left and right end of each piece while it grows, with the order of the merge that ends them.
         self.left: dict[str, list[tuple[str, float]]] = {}
         self.right: dict[str, list[tuple[str, float]]] = {}
-        for piece in self.ids.keys() - self.order.keys():
+        for piece in [piece for piece in self.ids if len(piece) == 1]:
             self.left[piece] = self.right[piece] = [(piece, math.inf)]
         for piece, order in sorted(self.order.items(), key=lambda x: x[1]):
             self._grow(piece, order)
@@ -57,9 +66,8 @@ class Encoder:
             self.automaton.add_word(piece, (k, len(piece)))
         self.automaton.make_automaton()
         # Nothing merges across the start of a run of blanks or across a line break, unless a piece holds one inside.
-        self.divides = not any(re.search(f"[^{SPACE}]{SPACE}|\n", piece) for piece in self.order)
+        self.divides = not any(re.search(f"[^{SPACE}]{SPACE}|\n", piece) for piece in self.ids if len(piece) > 1)
         self.pairs: dict[int, bool] = {}  # whether two pieces fit, by their numbers
-        self.inside = {piece[k:k + 2] for piece in self.order for k in range(len(piece) - 1)}
         self.known: dict[str, bytes] = {}  # ids of words as 32-bit integers
         self.before: dict[str, bytes] = {}  # those known before the table was last full
 
@@ -98,16 +106,27 @@ class Encoder:
                     if not fits:
                         continue
                 last[end] = piece
-        ids, at = [], len(word) - 1
+        found, at = [], len(word) - 1
         while at >= 0:
             piece = last[at]
-            if piece is None:  # a character without a piece is written as its bytes
-                ids += [self.bytes[b] for b in reversed(word[at].encode())]
-                at -= 1
-            else:
-                ids.append(self.ids[pieces[piece[0]]])
-                at -= piece[1]
-        return ids[::-1]
+            found.append(pieces[piece[0]] if piece else word[at])
+            at -= piece[1] if piece else 1
+        found.reverse()
+        if any(pair in word for pair in self.last_pairs):
+            found = self._merged_last(found)
+        ids = []
+        for piece in found:
+            k = self.ids.get(piece)
+            ids += [k] if k is not None else [self.bytes[b] for b in piece.encode()]  # a character without a piece
+        return ids
+
+    def _merged_last(self, pieces: list[str]) -> list[str]:
+        out: list[str] = []
+        for piece in pieces:
+            out.append(piece)
+            while len(out) > 1 and out[-2] + out[-1] in self.last:
+                out[-2:] = [out[-2] + out[-1]]
+        return out
 
     def _known(self, word: str) -> bytes | None:
         return self.known.get(word) or self.before.get(word)
