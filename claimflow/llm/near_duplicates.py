@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimflow.llm.storage import stored
+from claimflow.llm.storage import small_batches, stored
 from claimflow.llm.words import mix, shingle_set
 from claimflow.operators.graph import bipartite_components
 from claimflow.operators.joins import bounded_broadcast
@@ -34,6 +34,7 @@ from claimflow.operators.joins import bounded_broadcast
 TREES, SHALLOW, DEEP = 16, 4, 6
 CROWD = 64  # classes that may share a prefix before it is lengthened
 BLOCK = 512
+BATCH_BYTES = 4 << 20
 
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, TREES * DEEP, dtype=np.uint64) | np.uint64(1)
 
@@ -61,7 +62,7 @@ def signed(docs: DataFrame, doc_id: str, text: str, width: int) -> DataFrame:
     """(doc_id, n_shingles, node, keys) per document; node and keys are null without words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, BATCH_BYTES):
             sets = [shingle_set(x, width) for x in batch.column(1).to_pylist()]
             sizes, full = [len(x) for x in sets], [k for k, x in enumerate(sets) if len(x)]
             keys: list = [None] * len(sets)
@@ -173,7 +174,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     id_type = docs.schema[doc_id].dataType
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, BATCH_BYTES):
             found = [shingle_set(x, width) for x in batch.column(2).to_pylist()]
             # another text may carry the same id
             same = pa.array([len(x) > 0 and digest(x) == node for x, node in zip(found, batch.column(0).to_pylist())], pa.bool_())
