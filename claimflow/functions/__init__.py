@@ -1,6 +1,7 @@
 """Column expressions: presence checks, exact price parsing and rounding."""
 
 from claimflow.functions.fields import (
+    AMOUNT_TYPE,
     PLAIN_DECIMAL,
     PRICE_TYPE,
     all_present,
@@ -19,6 +20,7 @@ from claimflow.functions.fields import (
 )
 
 __all__ = [
+    "AMOUNT_TYPE",
     "PLAIN_DECIMAL",
     "PRICE_TYPE",
     "all_present",

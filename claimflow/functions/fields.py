@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # six decimal places, as the price texts carry float noise such as
 # 2.9000000000000057.
 PRICE_TYPE = "decimal(20,6)"
+# Prices on their way into a sum: up to 26 whole digits, so that none is lost for its length.
+AMOUNT_TYPE = "decimal(32,6)"
 
 # A plain decimal number: optional sign, digits, optional fraction.
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
@@ -68,19 +70,19 @@ def is_plain_decimal(text: str | Column) -> Column:
     return F.coalesce(t.rlike(PLAIN_DECIMAL), F.lit(False))
 
 
-def parse_price(text: str | Column) -> Column:
+def parse_price(text: str | Column, kind: str = PRICE_TYPE) -> Column:
     """Exact decimal value of a price text, or null when it is not a number.
 
     The cast rounds half-up to six places; a number too large for the type
     also gives null.
     """
     t = F.trim(col_(text))
-    return F.when(F.coalesce(t.rlike(PLAIN_DECIMAL), F.lit(False)), t.try_cast(PRICE_TYPE))
+    return F.when(F.coalesce(t.rlike(PLAIN_DECIMAL), F.lit(False)), t.try_cast(kind))
 
 
 def price_or_zero(text: str | Column) -> Column:
     """Price used by the metrics jobs: an unparsable price adds 0."""
-    return F.coalesce(parse_price(text), F.lit(0).cast(PRICE_TYPE))
+    return F.coalesce(parse_price(text, AMOUNT_TYPE), F.lit(0).cast(AMOUNT_TYPE))
 
 
 def round_money(value: Column, places: int) -> Column:
@@ -91,11 +93,12 @@ def round_money(value: Column, places: int) -> Column:
 def exact_mean(total: Column, count: Column, places: int = 2) -> Column:
     """``total / count`` rounded half-up, null when count is 0.
 
-    The total is read as ``decimal(30,6)`` whatever its type: its division
-    keeps 14 fractional digits, while that of a wider type would round to six
-    first. The result never depends on the order rows were summed in.
+    A total that fits is read as ``decimal(30,6)``: its division keeps 14
+    fractional digits, while that of a wider type rounds to six first. The
+    result never depends on the order rows were summed in.
     """
-    return round_money(F.try_divide(total.cast("decimal(30,6)"), count.cast("decimal(20,0)")), places)
+    mean = lambda kind: round_money(F.try_divide(total.try_cast(kind), count.cast("decimal(20,0)")), places)
+    return F.coalesce(mean("decimal(30,6)"), mean("decimal(38,6)"))
 
 
 def parse_number(text: str | Column) -> Column:

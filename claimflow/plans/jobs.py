@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.plans import chains, history, ingest, metrics, models, network, pricing, quality, quantities, timelines
-from claimflow.sources.files import read_landing_area
-from claimflow.sources.landing import rejected_of
+from claimflow.sources.files import CLAIM_TEXT_SCHEMA, malformed_json_lines, read_json_lines, read_landing_area, typed_claims
+from claimflow.sources.landing import folder_records, rejected_of
 from claimflow.sources.large_files import read_large_area
 from claimflow.sources.sinks import read_json_array, write_json_array, write_json_lines
 from claimflow.sources.tables import ClaimTables, read_landing_files, read_table
@@ -442,6 +442,30 @@ def run_raw_folder(spark: SparkSession, root: str, output_dir: str) -> None:
     common_quantities_from_landing_job(spark, landing, f"{base}/common_quantities")
 
 
+def run_json_lines_folder(spark: SparkSession, root: str, output_dir: str) -> None:
+    """Cheapest chains and common quantities from a folder of JSON Lines claims and CSV listings, overwriting the results.
+
+    ``root`` holds the folders claims and pharmacies. A malformed line costs
+    only itself and is written to ``malformed``. Large claim files are split
+    between tasks. Listing columns bind by each file's own header.
+    """
+    base, folder = output_dir.rstrip("/"), f"{root.rstrip('/')}/claims"
+    claims = typed_claims(read_json_lines(spark, folder, CLAIM_TEXT_SCHEMA))
+    listings = folder_records(read_landing_area(spark, root, ["pharmacies"]), "pharmacies", ["chain", "npi"], accepted_only=False)
+    write_json_lines(chains.cheapest_chains(claims, listings), f"{base}/cheapest_chains")
+    write_json_lines(quantities.common_quantities(claims), f"{base}/common_quantities")
+    write_json_lines(malformed_json_lines(spark, folder, CLAIM_TEXT_SCHEMA), f"{base}/malformed")
+
+
+def json_lines_summary(spark: SparkSession, output_dir: str) -> DataFrame:
+    """One row per drug in either result of :func:`run_json_lines_folder`, read from the written files."""
+    base = output_dir.rstrip("/")
+    best = spark.read.schema("ndc string, chains array<struct<name:string,avg_price:double>>").json(f"{base}/cheapest_chains")
+    common = spark.read.schema("ndc string, top_quantities array<double>").json(f"{base}/common_quantities")
+    return best.unionByName(common, True).groupBy("ndc").agg(
+        F.first("chains", ignorenulls=True).alias("chains"), F.first("top_quantities", ignorenulls=True).alias("top_quantities"))
+
+
 def raw_folder_summary(spark: SparkSession, output_dir: str) -> DataFrame:
     """One row per drug in any result of :func:`run_raw_folder`, read from the written files."""
     base = output_dir.rstrip("/")

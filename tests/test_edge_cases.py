@@ -124,3 +124,16 @@ def test_metrics_run_counts_rows_written(spark, small_dir, scratch):
     part = [f for f in os.listdir(os.path.join(out, "metrics")) if f.startswith("part-")][0]
     with open(os.path.join(out, "metrics", part), encoding="utf-8") as fh:
         assert len(json.load(fh)) == counts["metrics_written"]
+
+
+def test_prices_of_many_digits_enter_the_totals(spark):
+    """A plain decimal number counts whatever its length."""
+    price = "1234567890123456789012.50"
+    when = T
+    claims = spark.createDataFrame([(k, "1", "2", p, 1.0, when) for k, p in (("a", price), ("b", "0.50"))],
+                                   "id string, npi string, ndc string, price string, quantity double, timestamp timestamp_ntz")
+    reverts = spark.createDataFrame([], "id string, claim_id string, timestamp timestamp_ntz")
+    pharmacies = spark.createDataFrame([("x", "1")], "chain string, npi string")
+    row = metrics.claim_metrics(claims, reverts, pharmacies).first()
+    assert (row.fills, row.total_price, row.avg_price) == (2, 1234567890123456789013.0, 617283945061728394506.5)
+    assert chains.cheapest_chains(claims, pharmacies).first().chains[0].avg_price == 617283945061728394506.5
