@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.plans import chains, history, ingest, metrics, models, network, pricing, quality, quantities, timelines
+from claimflow.plans import chains, history, ingest, metrics, models, network, pricing, quality, quantities, reach, timelines
+from claimflow.session import scratch_path
 from claimflow.sources.files import CLAIM_TEXT_SCHEMA, malformed_json_lines, read_json_lines, read_landing_area, typed_claims
 from claimflow.sources.landing import folder_records, rejected_of
 from claimflow.sources.large_files import read_large_area
@@ -307,6 +308,17 @@ def open_reversal_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timelines.open_reversal_peaks(t.claims, t.reverts)
 
 
+def fill_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timelines.fill_bursts(_claims(spark, tables_dir))
+
+
+def drug_reach_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pharmacies per drug and period, answered from daily summaries stored in the checkpoint folder."""
+    summaries = scratch_path(spark, "daily-reach")
+    reach.daily_reach(_claims(spark, tables_dir)).write.parquet(summaries)
+    return reach.drug_reach_by_period(spark.read.parquet(summaries))
+
+
 # Raw landing files.
 
 def ingest_landing_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
