@@ -194,7 +194,10 @@ def with_piece_text(encoded: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = encoder(model_file).library.decode
         for batch in small_batches(batches):
-            texts = pa.array([decode(x) if x else "" for x in batch.column(1).to_pylist()], pa.string())
+            lists = batch.column(1)
+            ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+            there = lists.is_valid().to_pylist()
+            texts = pa.array([decode(ids[a:b].tolist()) if ok and a < b else "" for a, b, ok in zip(ends[:-1], ends[1:], there)], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc", "ids", "decoded"])
 
     rows = encoded.select("doc", "ids")
