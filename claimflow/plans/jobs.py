@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.plans import chains, history, ingest, metrics, models, network, pricing, quality, quantities, reach, timelines
+from claimflow.plans import chains, history, ingest, metrics, models, network, pricing, quality, quantities, reach, refresh, timelines
 from claimflow.session import scratch_path
 from claimflow.sources.files import CLAIM_TEXT_SCHEMA, malformed_json_lines, read_json_lines, read_landing_area, typed_claims
 from claimflow.sources.landing import folder_records, rejected_of
@@ -319,6 +319,12 @@ def drug_reach_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reach.drug_reach_by_period(spark.read.parquet(summaries))
 
 
+def monthly_metrics_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored monthly metrics brought up to date month by month of arrival, in a new store."""
+    t = _tables(spark, tables_dir)
+    return refresh.refresh_all(t.claims, t.reverts, t.pharmacies, scratch_path(spark, "metrics-store"))
+
+
 # Raw landing files.
 
 def ingest_landing_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -366,19 +372,21 @@ def claim_metrics_run(spark: SparkSession, tables_dir: str, output_dir: str) ->
     """One full metrics run: write metrics and rejected records, return the run's row counts.
 
     ``output_dir/metrics`` gets the result as one JSON array file and
-    ``output_dir/rejected`` the rows failing the presence check. Rows
-    written are counted from the written file — one element per line — so
-    the metrics are not computed twice.
+    ``output_dir/rejected`` the rows failing the presence check. Input rows
+    are counted while the rejected ones are written. Rows written are counted
+    from the written file — one element per line — so the metrics are not
+    computed twice.
     """
     base = output_dir.rstrip("/")
     t = _tables(spark, tables_dir)
     result = metrics.claim_metrics(t.claims, t.reverts, t.pharmacies)
     write_json_array(result, f"{base}/metrics", single_file=True)
-    write_json_lines(quality.rejected_records(t.claims, t.reverts, t.pharmacies), f"{base}/rejected")
+    counted, counts = quality.counting(t.claims, t.reverts, t.pharmacies)
+    write_json_lines(quality.rejected_records(*counted), f"{base}/rejected")
     written = spark.read.text(f"{base}/metrics").agg(
         F.count_if(F.col("value").rlike(r"^[\[,]\{")).alias("row_count")
     ).select(F.lit("metrics_written").alias("stage"), "row_count")
-    return quality.input_counts(t.claims, t.reverts, t.pharmacies).unionByName(written)
+    return counts(spark).unionByName(written)
 
 
 def cheapest_chains_job(spark: SparkSession, tables_dir: str, output_path: str) -> DataFrame:

@@ -6,7 +6,9 @@ watch. Each is one or two aggregations over the raw tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.functions import all_present, is_plain_decimal, is_present, missing_fields
@@ -54,6 +56,24 @@ def input_counts(claims: DataFrame, reverts: DataFrame, pharmacies: DataFrame) -
     )
 
 
+def counting(claims: DataFrame, reverts: DataFrame, pharmacies: DataFrame) -> tuple[list[DataFrame], Callable[[SparkSession], DataFrame]]:
+    """The inputs, set to count their rows in the next job that reads them whole, and a function that returns the counts.
+
+    The counts are those of :func:`input_counts`.
+    """
+    inputs = {"pharmacies": (pharmacies, PHARMACY_FIELDS), "claims": (claims, CLAIM_FIELDS), "reverts": (reverts, REVERT_FIELDS)}
+    seen = {name: Observation() for name in inputs}
+    counted = {
+        name: df.observe(seen[name], F.count(F.lit(1)).alias("read"), F.count_if(all_present(fields)).alias("valid"))
+        for name, (df, fields) in inputs.items()}
+
+    def counts(spark: SparkSession) -> DataFrame:
+        rows = [(f"{name}_{kind}", seen[name].get[kind]) for name in inputs for kind in ("read", "valid")]
+        return spark.createDataFrame(rows, "stage string, row_count bigint")
+
+    return [counted["claims"], counted["reverts"], counted["pharmacies"]], counts
+
+
 def run_counts(claims: DataFrame, reverts: DataFrame, pharmacies: DataFrame, metrics: DataFrame) -> DataFrame:
     """Rows read and valid per input, and rows of the metrics result."""
     written = metrics.agg(F.count(F.lit(1)).alias("row_count")).select(
