@@ -21,9 +21,13 @@ _LANES = 0x0000000100000001
 
 
 def with_votes(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
-    """(keys, fingerprint) for every key whose ``text`` holds a word; the keys tell the texts apart."""
+    """(keys, fingerprint) for every ``text`` but null; the keys tell the texts apart.
+
+    A text without words has one empty term without weight, and so the
+    fingerprint 0.
+    """
     split = F.split(F.btrim(text, F.lit(" \t\n\x0b\x0c\r")), r"[\x20\x09-\x0D]+")
-    words = texts.select(*keys, split.alias("w")).where("w[0] != ''")
+    words = texts.select(*keys, split.alias("w"))
     terms = words.select(*keys, F.inline(F.arrays_zip(F.col("w").alias("a"), F.slice("w", 2, F.size("w")).alias("b"))))
     weight = F.length("a") + F.coalesce(F.length("b"), F.lit(0))
     hashed = terms.select(*keys, F.xxhash64("a", "b").alias("h"), weight.cast("long").alias("n"))
@@ -84,18 +88,18 @@ def edited_fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     """
     third = F.floor(F.length("text") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - third), F.substring("next_text", F.lit(1), third))
-    rows = with_next(docs, doc_id, text).withColumn("edited", edited).drop("next_text")
-    keys = ["part", "place", "is_edited"]
-    both = rows.select("part", "place", F.inline(F.array(
+    # What is known of a text travels with its terms as part of their key, so every text is shuffled once.
+    facts = ["part", "place", "guest", "doc_id", "n_chars", "edited_sha256"]
+    rows = with_next(docs, doc_id, text).withColumn("edited", edited).withColumns({
+        "n_chars": F.length("text").cast("long"), "edited_sha256": F.sha2("edited", 256)})
+    both = rows.select(*facts, F.inline(F.array(
         F.struct(F.lit(False).alias("is_edited"), F.col("text").alias("content")), F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("content")))))
-    found = with_votes(both, keys, "content").groupBy("part", "place").agg(
-        F.max(F.when(~F.col("is_edited"), F.col("fingerprint"))).alias("own"), F.max(F.when(F.col("is_edited"), F.col("fingerprint"))).alias("changed"))
-    facts = rows.select("part", "place", "guest", "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
-    zero = lambda c: F.coalesce(F.col(c), F.lit(0).cast("long"))
-    joined = facts.join(found, ["part", "place"], "left").withColumn("fingerprint", zero("own"))
+    found = with_votes(both, [*facts, "is_edited"], "content").groupBy(*facts).agg(
+        F.max(F.when(~F.col("is_edited"), F.col("fingerprint"))).alias("fingerprint"),
+        F.max(F.when(F.col("is_edited"), F.col("fingerprint"))).alias("edited_fingerprint"))
     order = Window.partitionBy("part").orderBy("place")
-    return joined.select("guest", "doc_id", "n_chars", "edited_sha256", "fingerprint", zero("changed").alias("edited_fingerprint"),
-                         F.lead("fingerprint").over(order).alias("next_fingerprint")).where("not guest").drop("guest")
+    return found.select("guest", "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+                        F.lead("fingerprint").over(order).alias("next_fingerprint")).where("not guest").drop("guest")
 
 
 def within_radius(fingerprints: DataFrame, radius: int = 3, column: str = "fingerprint") -> DataFrame:

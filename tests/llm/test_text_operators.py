@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
+import xxhash
 
 from claimflow.llm import near_duplicates as near
 from claimflow.llm.decontamination import n_hit, overlaps, without_overlaps
@@ -159,13 +161,27 @@ def test_the_quality_network_learns_and_scores_whole_texts(docs, empty):
     assert scored(docs, network).where("score between 0 and 1").count() == len(TEXTS) + 1 and scored(empty, network).count() == 0
 
 
+def simhash(text: str) -> int:
+    """The fingerprint of one text, vote by vote, as a signed 64-bit integer."""
+    words, votes = re.findall(r"[^\x20\x09-\x0D]+", text), [0] * 64
+    for a, b in zip(words, [*words[1:], None]):
+        term = xxhash.xxh64_intdigest(a.encode(), 42)
+        term = term if b is None else xxhash.xxh64_intdigest(b.encode(), term)
+        for k in range(64):
+            votes[k] += (len(a) + len(b or "")) * (1 if term >> k & 1 else -1)
+    found = sum(1 << k for k in range(64) if votes[k] > 0)
+    return found - (1 << 64 if found >> 63 else 0)
+
+
 def test_edited_texts_and_fingerprints(docs, empty):
     rows = edited_fingerprints(docs.dropDuplicates(["doc_id"])).collect()
     got = {r["doc_id"]: r for r in rows}
     for i, text in enumerate(TEXTS):
         text, following = text or "", TEXTS[i - 1] or ""
         third = len(text) // 3
-        assert got[i]["edited_sha256"] == hashlib.sha256((text[: len(text) - third] + following[:third]).encode()).hexdigest()
+        edited = text[: len(text) - third] + following[:third]
+        assert got[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
+        assert (got[i]["n_chars"], got[i]["fingerprint"], got[i]["edited_fingerprint"]) == (len(text), simhash(text), simhash(edited))
         assert got[i]["next_fingerprint"] == got[(i - 1) % len(TEXTS)]["fingerprint"]
     spark = docs.sparkSession
     values = [0, 7, 15, -1, -1, 1 << 40]
