@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.plans import chains, history, ingest, metrics, models, network, pricing, quality, quantities, reach, refresh, timelines
+from claimflow.plans import chains, history, ingest, metrics, models, network, pricing, quality, quantities, reach, refresh, slips, timelines
 from claimflow.session import scratch_path
 from claimflow.sources.files import CLAIM_TEXT_SCHEMA, malformed_json_lines, read_json_lines, read_landing_area, typed_claims
 from claimflow.sources.landing import folder_records, rejected_of
@@ -135,6 +135,11 @@ def chain_overlap_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.chain_overlap_groups(read_table(spark, tables_dir, "pharmacies"))
 
 
+def mistyped_codes_and_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return slips.mistyped_codes_and_names(t.claims, t.pharmacies)
+
+
 def chain_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return network.chain_price_index(t.claims, t.pharmacies)
