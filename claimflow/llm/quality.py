@@ -136,14 +136,14 @@ def scored(docs: DataFrame, network: Network, text: str = "text") -> DataFrame:
 
     Null reads as an empty text; texts without a byte all get the same score.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(network.w)
+    shared, place = docs.sparkSession.sparkContext.broadcast(network.w), docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Network()
         model.w = shared.value
         for batch in small_batches(batches, 1 << 19):
-            texts = [(x or "").encode("utf-8", "surrogatepass") for x in batch.column(1).to_pylist()]
+            texts = [(x or "").encode("utf-8", "surrogatepass") for x in batch.column(0).field(place).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.scores(texts))], ["doc", "score"])
 
-    rows = docs.select(F.struct("*").alias("doc"), F.col(text).cast("string").alias("text"))
+    rows = docs.select(F.struct("*").alias("doc"))
     return rows.mapInArrow(run, T.StructType([rows.schema["doc"], T.StructField("score", T.DoubleType())]))
