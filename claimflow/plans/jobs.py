@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.plans import chains, history, ingest, metrics, models, network, pricing, quality, quantities, reach, refresh, slips, statements, timelines
+from claimflow.plans import chains, history, ingest, metrics, models, network, pricing, quality, quantities, reach, refresh, shifts, slips, statements, timelines
 from claimflow.session import scratch_path
 from claimflow.sources.files import CLAIM_TEXT_SCHEMA, malformed_json_lines, read_json_lines, read_landing_area, typed_claims
 from claimflow.sources.landing import folder_records, rejected_of
@@ -135,14 +135,18 @@ def chain_overlap_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.chain_overlap_groups(read_table(spark, tables_dir, "pharmacies"))
 
 
+def drug_price_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shifts.drug_price_shifts(_claims(spark, tables_dir))
+
+
 def recommendation_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return chains.recommendation_backtest(t.claims, t.pharmacies)
 
 
-def monthly_statements(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Issue all statements into ``store``, a new folder unless given, and return them as stored."""
-    t, store = _tables(spark, tables_dir), store or scratch_path(spark, "statements")
+def monthly_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issue all statements into a new folder and return them as stored; ``statements.issue_statements`` adds to an existing one."""
+    t, store = _tables(spark, tables_dir), scratch_path(spark, "statements")
     statements.issue_all(t.claims, t.reverts, t.pharmacies, store)
     return statements.read_statements(spark, store)
 

@@ -43,10 +43,10 @@ def _recount(t: ClaimTables) -> list[tuple]:
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
-def test_statements(spark, tables, request, scratch):
+def test_statements(spark, tables, request):
     folder = request.getfixturevalue(tables)
     want = _recount(ClaimTables.load(spark, folder))
-    assert sorted(map(tuple, jobs.monthly_statements(spark, folder, f"{scratch}/statements").collect())) == want and want
+    assert sorted(map(tuple, jobs.monthly_statements(spark, folder).collect())) == want and want
 
 
 def test_issued_months_stay(spark, small_dir, scratch):
