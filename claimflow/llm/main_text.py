@@ -42,12 +42,24 @@ disqus footer gdpr login masthead menu modal nav navbar navigation newsletter no
 popup promo promoted promotion recommended related replies reply respond responses search share sharing sidebar signup social sponsor
 sponsored subscribe subscription taboola tags toolbar topbar widget
 """.split())
+#: Words that may stand beside a mark in one name, as in comment-list. Any other word gives the name another meaning, as in with-sidebar.
+BESIDE = set("""
+area bar block body bottom box btn button buttons col column container content form group header heading icon icons inner item items left
+link links list main media outer page panel post posts right row section site slot text thread title top unit user wrap wrapper
+""".split())
 SHARED = 0.9  # part of a host's distinct pages that show a block of its template
 
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I | re.S)
 
 
+@lru_cache(1 << 16)
+def is_mark(name: str) -> bool:
+    """Whether one class, id or role says that its element is no main text."""
+    parts = set(re.split(r"[^a-z]+", name.lower())) - {""}
+    return bool(parts & MARKS) and parts <= MARKS | BESIDE
+
+
 def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
     """The open elements and the text of every block, in page order.
 
@@ -85,7 +97,7 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
             continue
         if path and path[-1].rstrip("!") in {"p", "li", "dt", "dd", "option"} and (path[-1].rstrip("!") == name or path[-1].rstrip("!") == "p"):
             path.pop()
-        marked = any(w in MARKS for m in _NAMES.finditer(tag[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())) if tag[3] else False
+        marked = any(is_mark(x) for m in _NAMES.finditer(tag[3]) for x in (m[1] or m[2] or m[3] or "").split())
         if name in EMPTY or tag[3].endswith("/"):
             continue
         path.append(name + "!" * (marked and name not in {"html", "body"}))
@@ -101,12 +113,15 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
 def aside(path: tuple[str, ...]) -> bool:
     """Whether a block with these open elements is no main text."""
     inner = path.index("article") if "article" in path else len(path)
-    return any(x.endswith("!") or x in ASIDE or x == "header" and k < inner for k, x in enumerate(path))
+    held = max((k for k, x in enumerate(path) if x in {"article", "main"}), default=-1)
+    return any(x.endswith("!") or x in ASIDE and not (x == "form" and k < held) or x == "header" and k < inner for k, x in enumerate(path))
 
 
 def candidates(page: str | None) -> tuple[list[tuple[tuple[str, ...], str]], bool]:
     """The blocks that may be main text, and whether an article or main element holds them."""
-    found = [x for x in blocks(page) if not aside(x[0])]
+    every = list(blocks(page))
+    # Where nothing is left, a form may hold the whole page.
+    found = [x for x in every if not aside(x[0])] or [x for x in every if not aside(tuple(y for y in x[0] if y != "form"))]
     for name in ("article", "main"):
         within = [x for x in found if name in x[0]]
         if within:

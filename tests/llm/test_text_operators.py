@@ -16,7 +16,7 @@ from claimflow.llm.decontamination import n_hit, overlaps, without_overlaps
 from claimflow.llm.fingerprints import edited_fingerprints, within_radius
 from claimflow.llm.huffman import Code, code_lengths
 from claimflow.llm.language_model import text_scores
-from claimflow.llm.main_text import main_text
+from claimflow.llm.main_text import candidates, main_text
 from claimflow.llm.mixing import in_training_order, repeating_weights, training_plan
 from claimflow.llm.quality import Network, scored
 from claimflow.llm.sharding import sharded
@@ -229,6 +229,14 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert (got[None], got["u"], got["http://p.org"]) == ("", "", "Plain")
 
 
+@pytest.mark.parametrize("page", [
+    "<body><form id='aspnetForm'><nav>Menu</nav><article><p>Text</article></form>", "<body><form id='aspnetForm'><nav>Menu</nav><div><p>Text</div></form>",
+    "<div class='content with-sidebar'><article><p>Text</article><div class='sidebar'>Side</div></div>", "<article class='post tag-alert tags-open'><p>Text</article>",
+    "<article><section id='related-work'><p>Text</section><div class='related-posts'>More</div><div id='comment-12'>Reader</div></article>"])
+def test_names_and_forms_around_an_article_do_not_hide_it(page):
+    assert [text for _, text in candidates(page)[0]] == ["Text"]
+
+
 def test_pages_with_and_without_an_article_share_a_host(spark):
     rows = [("http://h.org/1", "<article><p>One</article><p>Around"), ("http://h.org/2", "<p>Two"), ("http://h.org/3", "<main><p>Three</main><p>Around"),
             (None, "<article><p>Four</article>"), ("no url", "<p>Five")]
