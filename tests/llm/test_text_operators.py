@@ -153,6 +153,20 @@ def test_few_documents_come_within_half_a_document_of_the_target(spark):
         assert abs(taken - target) <= 50 + 1e-6
 
 
+def test_sources_are_trained_on_along_their_weights_to_the_end(spark):
+    from pyspark.sql import functions as F
+
+    rows = [(i, "x " * (20 + i % 90) + ("y " * 2500 if i % 400 == 0 else ""), "abc"[i % 3]) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for swing in (0.0, 0.5):
+        plan = training_plan(docs, repeating_weights((3.0, 2.0, 1.0), swing)).select("source", "size", F.explode("times").alias("time"))
+        parts = plan.groupBy("source").agg(F.sum("size").alias("all"), *(F.sum(F.when(F.col("time") < t, F.col("size"))).alias(str(t)) for t in (0.25, 0.5, 0.9)))
+        for row in parts.collect():
+            lean = -swing if row["source"] == "b" else swing
+            for t in (0.25, 0.5, 0.9):
+                assert row[str(t)] / row["all"] == pytest.approx((1 + lean) * t - lean * t * t, abs=0.04)
+
+
 def test_the_quality_network_learns_and_scores_whole_texts(docs, empty):
     good, bad = [prose(80).encode() for _ in range(150)], [(prose(40).upper() + "!!").replace(" ", "!! ").encode() for _ in range(150)]
     network = Network().fit(good[:100] + bad[:100], np.repeat([1.0, 0.0], 100).astype(np.float32), steps=150)
