@@ -8,8 +8,9 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimflow.functions import price_or_zero, round_money
+from claimflow.operators.joins import only_listed
 from claimflow.operators.validation import valid_claims, valid_reverts
-from claimflow.plans.metrics import monthly_pharmacy_metrics
 from claimflow.plans.quality import input_counts
 from claimflow.session import scratch_path
 from claimflow.sources.sinks import write_json_lines
@@ -25,33 +26,65 @@ def _months(rows: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in rows.selectExpr("month").distinct().collect())
 
 
-def refresh_months(claims: DataFrame, reverts: DataFrame, pharmacies: DataFrame, since: dt.date, until: dt.date, store: str) -> list[tuple]:
+def arrival_history(claims: DataFrame, reverts: DataFrame, pharmacies: DataFrame) -> DataFrame:
+    """(month, npi, ndc, parts): the claims behind each row of the monthly metrics, summed by arrival, in a new stored table.
+
+    A part holds the day its claims ``arrived``, the day the first reversal of
+    each did (``reversed``, or null), their number ``n`` and ``total`` price.
+    From this the metrics of any day follow row by row, without a shuffle.
+    """
+    day = F.to_date("loaded_at")
+    listed = only_listed(valid_claims(claims).select("id", "npi", "ndc", F.expr(FILL_MONTH).alias("month"), day.alias("arrived"), price_or_zero("price").alias("price")), pharmacies)
+    first = valid_reverts(reverts).groupBy(F.col("claim_id").alias("id")).agg(F.min(day).alias("reversed"))
+    parts = listed.join(first, "id", "left").groupBy("month", "npi", "ndc", "arrived", "reversed").agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("total"))
+    history = parts.groupBy("month", "npi", "ndc").agg(F.collect_list(F.struct("arrived", "reversed", "n", "total")).alias("parts"))
+    path = scratch_path(claims.sparkSession, "arrival-history")
+    history.write.partitionBy("month").parquet(path)
+    return claims.sparkSession.read.schema(history.schema).parquet(path)
+
+
+def _metrics_at(history: DataFrame, until: dt.date) -> DataFrame:
+    """The monthly metrics of what arrived before ``until``."""
+    parts = F.filter("parts", lambda x: x["arrived"] < F.lit(until))
+    kind = history.schema["parts"].dataType.elementType["total"].dataType
+    count = lambda some: F.aggregate(some, F.lit(0).cast("bigint"), lambda n, x: n + x["n"])
+    total = F.aggregate("parts", F.lit(0).cast(kind), lambda n, x: (n + x["total"]).cast(kind))
+    return history.withColumn("parts", parts).where(F.size("parts") > 0).select(
+        "npi", "ndc", count(F.col("parts")).alias("fills"), count(F.filter("parts", lambda x: x["reversed"] < F.lit(until))).alias("reverted"),
+        round_money(total, 5).alias("total_price"), "month")
+
+
+def _digests(rows: DataFrame) -> dict[dt.date, tuple]:
+    """Per month, the number of rows and sums of two 64-bit hashes, which are equal for equal rows in any order."""
+    sums = [F.sum(F.xxhash64(F.lit(k), *rows.columns).cast("decimal(20,0)")) for k in range(2)]
+    return {r[0]: tuple(r)[1:] for r in rows.groupBy("month").agg(F.count(F.lit(1)), *sums).collect()}
+
+
+def refresh_months(
+    claims: DataFrame, reverts: DataFrame, pharmacies: DataFrame, since: dt.date, until: dt.date, store: str, history: DataFrame | None = None
+) -> list[tuple]:
     """Bring the metrics under ``store/metrics`` up to date with what arrived from ``since`` until before ``until``.
 
     Returns (fill month, groups, fills, reverted) of each month rewritten. Only
     months with a new claim or a newly reversed one are computed anew, and only
     those whose rows differ from the stored ones are written; the files of
     other months stay. Running a batch again changes nothing. The run's row
-    counts go to ``store/runs``.
+    counts go to ``store/runs``. Runs over the same tables can share their
+    ``history``, as :func:`arrival_history` makes it.
     """
     spark, path = claims.sparkSession, f"{store.rstrip('/')}/metrics"
-    arrived = lambda df: df.where(F.col("loaded_at") < F.lit(until).cast("timestamp_ntz"))
-    new = lambda df: arrived(df).where(F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz"))
-    month = F.expr(FILL_MONTH)
-    reversed_now = valid_reverts(new(reverts)).select(F.col("claim_id").alias("id")).distinct()
-    touched = _months(valid_claims(new(claims)).select(month.alias("month")).unionByName(
-        valid_claims(arrived(claims)).join(reversed_now, "id", "left_semi").select(month.alias("month"))))
-
-    scratch = scratch_path(spark, "monthly-metrics")
+    new = lambda df: df.where((F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz")) & (F.col("loaded_at") < F.lit(until).cast("timestamp_ntz")))
+    history = arrival_history(claims, reverts, pharmacies) if history is None else history
+    within = lambda day: (day >= F.lit(since)) & (day < F.lit(until))
+    touched = _months(history.where(F.exists("parts", lambda x: (x["arrived"] < F.lit(until)) & (within(x["arrived"]) | within(x["reversed"])))))
+
     columns = [field.split()[0] for field in STORED_SCHEMA.split(", ")]
-    monthly_pharmacy_metrics(arrived(claims).where(month.isin(touched)), arrived(reverts), pharmacies).select(*columns).write.parquet(scratch)
-    fresh = spark.read.schema(STORED_SCHEMA).parquet(scratch)
-    stored = read_months(spark, store).where(F.col("month").isin(touched))
-    changed = _months(fresh.exceptAll(stored).unionByName(stored.exceptAll(fresh)))
-    rewritten = fresh.where(F.col("month").isin(changed))
-    if changed:
-        rewritten.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+    fresh = _metrics_at(history.where(F.col("month").isin(touched)), until).select(*columns)
+    now, before = _digests(fresh), _digests(read_months(spark, store).where(F.col("month").isin(touched)).select(*columns))
+    rewritten = fresh.where(F.col("month").isin([month for month, digest in now.items() if before.get(month) != digest]))
     sums = rewritten.groupBy("month").agg(F.count(F.lit(1)), F.sum("fills"), F.sum("reverted")).collect()
+    if sums:
+        rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
     written = spark.createDataFrame([("metrics_written", sum(r[1] for r in sums))], "stage string, row_count bigint")
     write_json_lines(input_counts(new(claims), new(reverts), pharmacies).unionByName(written), f"{store.rstrip('/')}/runs/batch={since}")
     return [tuple(r) for r in sums]
@@ -79,5 +112,6 @@ def refresh_all(claims: DataFrame, reverts: DataFrame, pharmacies: DataFrame, st
     arrivals = claims.select("loaded_at").unionByName(reverts.select("loaded_at"))
     first, last = arrivals.agg(F.min("loaded_at"), F.max("loaded_at")).first()
     batches = _calendar(first.date(), last.date()) if first else []
-    rows = [(since, *row) for since, until in batches for row in refresh_months(claims, reverts, pharmacies, since, until, store)]
+    history = arrival_history(claims, reverts, pharmacies)
+    rows = [(since, *row) for since, until in batches for row in refresh_months(claims, reverts, pharmacies, since, until, store, history)]
     return claims.sparkSession.createDataFrame(rows, REPORT_SCHEMA)

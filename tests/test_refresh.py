@@ -7,7 +7,7 @@ import os
 import random
 
 from claimflow.plans.metrics import monthly_pharmacy_metrics
-from claimflow.plans.refresh import read_months, refresh_all, refresh_months
+from claimflow.plans.refresh import _metrics_at, arrival_history, read_months, refresh_all, refresh_months
 from claimflow.schemas import CLAIMS_SCHEMA, PHARMACIES_SCHEMA, REVERTS_SCHEMA
 
 
@@ -34,3 +34,13 @@ def test_batches_rewrite_only_what_they_change(spark, scratch):
     files = lambda: {(root, name) for root, _, names in os.walk(f"{scratch}/metrics") for name in names if name.startswith("part-")}
     kept = files()
     assert refresh_months(*frames, dt.date(2025, 5, 1), dt.date(2025, 7, 1), scratch) == [] and files() == kept
+
+
+def test_metrics_of_a_day_follow_from_the_history_without_a_shuffle(spark):
+    at = lambda month: dt.datetime(2025, month, 3)
+    claims = spark.createDataFrame([("c", "1", "a", "1.5", 1.0, at(1), at(2), "f"), ("d", "1", "a", "2", 1.0, at(1), at(3), "f")], CLAIMS_SCHEMA)
+    reverts = spark.createDataFrame([("r", "c", at(2), at(month), "f") for month in (4, 3)], REVERTS_SCHEMA)
+    history = arrival_history(claims, reverts, spark.createDataFrame([("x", "1")], PHARMACIES_SCHEMA))
+    found = [_metrics_at(history, dt.date(2025, month, 1)) for month in (2, 3, 4)]
+    assert [[tuple(r)[2:5] for r in x.collect()] for x in found] == [[], [(1, 0, 1.5)], [(2, 1, 3.5)]]
+    assert "Exchange" not in found[2]._jdf.queryExecution().executedPlan().toString()
