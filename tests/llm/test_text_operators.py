@@ -277,3 +277,11 @@ def test_text_scores_follow_the_counts(docs, empty):
     assert sum(r["n_tokens"] for r in rows if not r["held_out"]) == rows[0]["train_tokens"]
     assert all(r["n_known"] == r["n_tokens"] for r in rows if not r["held_out"])
     assert text_scores(empty, F.lit(False), TOKENIZER).count() == 0
+
+
+def test_the_model_learns_from_texts_outside_its_starting_sample(spark):
+    from pyspark.sql import functions as F
+
+    texts = spark.createDataFrame([(i, "ba dc " * 200) for i in range(400)], "doc_id long, text string")
+    rows = text_scores(texts, F.col("doc_id") % 7 == 2, TOKENIZER, sample=0).where("held_out").selectExpr("score / n_tokens as mean").collect()
+    assert all(r["mean"] > -0.4 for r in rows)
