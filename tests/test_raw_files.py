@@ -91,3 +91,11 @@ def test_outliers_are_kept_out(spark):
     claims = spark.createDataFrame([("a", "9"), ("a", "9"), ("b", "9"), ("a", None)], "id string, price string")
     outliers = spark.createDataFrame([("a", "9", 1.0)], "id string, price string, usual_price double")
     assert sorted(r["id"] for r in pricing.without_outliers(claims, outliers).collect()) == ["a", "b"]
+
+
+def test_large_tables_without_outliers_are_spread_by_id(spark, monkeypatch):
+    monkeypatch.setattr("claimflow.operators.joins.ROWS_PER_PART", 10)
+    claims = spark.range(0, 300).selectExpr("cast(id % 150 as string) as id", "cast(id as string) as price")
+    left = pricing.without_outliers(claims, claims.where("price % 7 = 0").selectExpr("*", "1.0 as usual_price"))
+    assert left.rdd.getNumPartitions() == 30
+    assert sorted(int(r["price"]) for r in left.collect()) == [k for k in range(300) if k % 7]
