@@ -13,6 +13,7 @@ import pytest
 
 from claimflow.plans import chains, metrics, quality, quantities
 from claimflow.schemas import CLAIMS_SCHEMA, REVERTS_SCHEMA
+from claimflow.sources import sinks
 from claimflow.sources.sinks import write_json_array, write_json_lines
 
 T = dt.datetime(2024, 1, 1)
@@ -105,6 +106,20 @@ def test_json_array_round_trip(spark, tables, scratch):
         assert json.load(fh) == []
 
 
+@pytest.mark.parametrize("mounted,unused", [(True, "json_array_text"), (False, "join_parts")])
+def test_who_writes_one_array_file(spark, scratch, monkeypatch, mounted, unused):
+    """Many tasks fill the file where it lies on a mounted file system; elsewhere one does."""
+    monkeypatch.setattr(sinks, unused, None)
+    if not mounted:
+        monkeypatch.setattr(sinks, "_mounted", lambda spark, path: None)
+    for rows in (2000, 1000):
+        write_json_array(spark.range(0, rows, 1, 4), scratch)
+    part, = [f for f in os.listdir(scratch) if f.startswith("part-")]
+    with open(os.path.join(scratch, part), encoding="utf-8") as fh:
+        assert sorted(x["id"] for x in json.load(fh)) == list(range(1000))
+    assert sinks.read_json_array(spark, scratch, spark.range(0).schema).count() == 1000
+
+
 def test_json_lines_leave_out_nulls(spark, scratch):
     df = spark.createDataFrame([("A", None), ("B", 1.5)], "ndc string, v double")
     out = os.path.join(scratch, "lines")
