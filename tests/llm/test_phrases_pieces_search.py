@@ -9,11 +9,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from claimflow.llm import queries, ranked_search
-from claimflow.llm.collocations import collocations
+from claimflow.llm.collocations import FILTER_BITS, _suffixes, collocations
 from claimflow.llm.pieces import with_piece_ids, with_piece_text
 from claimflow.llm.ranked_search import ranked
 
@@ -137,3 +139,10 @@ def test_queries_on_odd_tables(spark, odd_dir):
     items = {(r.item_id, r.text) for r in spark.read.parquet(f"{odd_dir}/benchmark.parquet").collect()}
     ranking = plain_ranking([(r.doc_id, r.text) for r in documents], items)
     assert Counter(map(tuple, queries.benchmark_search(spark, odd_dir).collect())) == Counter(ranking)
+
+
+def test_suffixes_are_made_from_a_few_megabytes_at_a_time():
+    every_pair = type("Shared", (), {"value": np.full(FILTER_BITS >> 3, 255, np.uint8)})
+    texts = pa.RecordBatch.from_pydict({"lang": ["en"] * 6000, "text": ["some made up words " * 53] * 6000})
+    made = list(_suffixes(every_pair)(iter([texts])))
+    assert len(made) >= 3 and sum(sum(x.column("n").to_pylist()) for x in made) == 6000 * (4 * 53 - 1)
