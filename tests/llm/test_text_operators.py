@@ -136,6 +136,11 @@ def test_hits_equal_a_search_for_every_window(spark, docs, empty):
     assert without_overlaps(empty, bench).count() == 0 and overlaps(docs, bench.limit(0)).where("size(hits) > 0").isEmpty()
 
 
+def test_passages_are_found_and_cut_in_separate_steps(docs):
+    plan = without_overlaps(docs, docs.selectExpr("cast(doc_id as string) as item_id", "text").limit(5), most_share=0.5)
+    assert plan._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+
+
 def test_a_mix_meets_its_targets(docs, empty):
     plan = training_plan(docs, repeating_weights())
     rows = plan.select("doc.doc_id", "doc.source", "size", "source_size", "target", "passes", "taken", "times").collect()
